@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import with_incident_day
-from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, REPORTS, SCHEMA_TABLES
+from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, SCHEMA_TABLES
 from starmart.operators.star import build_calendar, build_dimension, build_fact, build_star
 from starmart.operators.status import current_status
 from starmart.plans.reports import build_reports, stack_reports
@@ -156,13 +156,3 @@ def apply_status_changes(spark: SparkSession, star_dir: str, log: DataFrame) ->
     _replace(build_dimension(statuses, "CaseStatusCode", "CaseStatusDescription"), schema_path(star_dir, "dim_status"))
     return spark.read.parquet(schema_path(star_dir, "fact_cases"))
 
-
-__all__ = [
-    "REPORTS",
-    "apply_status_changes",
-    "incremental_star_load",
-    "read_raw",
-    "read_star",
-    "refresh_reports",
-    "star_schema_etl",
-]
