@@ -37,6 +37,13 @@ DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
+_LINE_FIELDS = [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
+# Typed rows of a delivery and its quarantine.
+DELIVERY_ROWS_SCHEMA = T.StructType(_LINE_FIELDS + DELIVERY_SCHEMA.fields)
+QUARANTINE_SCHEMA = T.StructType(
+    _LINE_FIELDS + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
+)
+
 # Header lines are small; a delivery of more files than this keeps the
 # header join a shuffle join.
 HEADER_BROADCAST_ROWS = 50_000
