@@ -13,8 +13,9 @@ a fraction only for fractional columns) that fits its type; ``0412`` reads
 lines with another field count than the header go to a quarantine with a
 reason; empty lines are skipped.
 
-Everything is expressed with built-in functions (regular-expression split,
-``transform``, ``array_position``), so parsing runs inside generated code.
+Everything is expressed with built-in functions (a regular-expression split,
+element access by the header's positions, plain string functions), so
+parsing runs inside generated code.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from pyspark.sql import types as T
 
 from starmart.model import DELIVERY_SCHEMA
 from starmart.operators.joins import sized_broadcast
+from starmart.workspace import cut_lineage
 
 # A ';' followed by an even number of double quotes up to the end of the
-# line lies outside quotes.
-FIELD_SEPARATOR = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# line lies outside quotes. Possessive quantifiers keep the look-ahead linear.
+FIELD_SEPARATOR = ';(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 BYTE_ORDER_MARK = "\ufeff"
 
 # Plain decimals accepted for whole and fractional numeric fields.
@@ -55,16 +57,16 @@ def line_text(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
 
 
-def split_fields(text: Column) -> Column:
-    """Fields of a delimited line: unquoted, inner quotes undoubled, empty as null."""
-    parts = F.split(text, FIELD_SEPARATOR, -1)
+def unquote(field: Column) -> Column:
+    """A raw field without its quotes, inner quotes undoubled, empty as null."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
-    def unquote(field: Column) -> Column:
-        quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-        inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-        return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
 
-    return F.transform(parts, unquote)
+def split_fields(text: Column) -> Column:
+    """Raw fields of a delimited line, still quoted as written."""
+    return F.split(text, FIELD_SEPARATOR, -1)
 
 
 def _number_pattern(data_type: T.DataType) -> str | None:
@@ -75,25 +77,58 @@ def _number_pattern(data_type: T.DataType) -> str | None:
     return None
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    # Parsing is CPU work per line: a small input read as a few partitions
+    # is spread over every core; a large one already is.
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(parallelism) if lines.rdd.getNumPartitions() < parallelism else lines
+
+
+def header_positions(prepared: DataFrame, schema: T.StructType) -> DataFrame:
+    """Per file: its header's field count and the 1-based position of each column (0 if absent)."""
+    headers = prepared.where(F.col("line_no") == 1).select(
+        "file_name", F.transform(split_fields(F.col("_text")), unquote).alias("_header")
+    )
+    return headers.select(
+        "file_name",
+        F.size("_header").alias("_n_header"),
+        *[F.array_position("_header", f.name).cast("int").alias(f"_pos_{f.name}") for f in schema.fields],
+    )
+
+
 def classify_lines(lines: DataFrame, schema: T.StructType = DELIVERY_SCHEMA) -> DataFrame:
     """Every line with its kind and, for data lines, its typed fields.
 
     Columns: file_name, line_no, line, kind ('header', 'empty', 'data' or
     'bad'), reason (for bad lines) and one column per field of ``schema``.
+    Each file's header is read once into column positions, joined to its
+    lines (broadcast when the delivery has few files).
     """
-    prepared = lines.select(
+    prepared = _spread(lines).select(
         "file_name", "line_no", "line", line_text(F.col("line"), F.col("line_no")).alias("_text")
     )
-    headers = prepared.where(F.col("line_no") == 1).select(
-        "file_name", split_fields(F.col("_text")).alias("_header")
+    positions = header_positions(prepared, schema)
+    body = prepared.where(F.col("line_no") != 1).withColumn("_parts", split_fields(F.col("_text")))
+    joined = body.join(sized_broadcast(positions, HEADER_BROADCAST_ROWS), on="file_name", how="left")
+
+    # Three narrow projections (field by position, unquoted text, typed value)
+    # instead of one wide one keep each generated method small.
+    keep = ["file_name", "line_no", "line", "_text", "_n_header", F.size("_parts").alias("_n_fields")]
+    names = [f.name for f in schema.fields]
+    fields = joined.select(
+        *keep,
+        *[
+            F.when(F.col(f"_pos_{n}") > 0, F.try_element_at(F.col("_parts"), F.col(f"_pos_{n}"))).alias(f"_f_{n}")
+            for n in names
+        ],
+    )
+    texts = fields.select(
+        "file_name", "line_no", "line", "_text", "_n_header", "_n_fields",
+        *[unquote(F.col(f"_f_{n}")).alias(f"_raw_{n}") for n in names],
     )
-    body = prepared.where(F.col("line_no") != 1).withColumn("_fields", split_fields(F.col("_text")))
-    joined = body.join(sized_broadcast(headers, HEADER_BROADCAST_ROWS), on="file_name", how="left")
-
     values, problems = [], []
     for field in schema.fields:
-        position = F.array_position(F.col("_header"), field.name).cast("int")
-        raw = F.when(position > 0, F.try_element_at(F.col("_fields"), position))
+        raw = F.col(f"_raw_{field.name}")
         pattern = _number_pattern(field.dataType)
         if pattern is None:
             values.append(raw.alias(field.name))
@@ -102,10 +137,11 @@ def classify_lines(lines: DataFrame, schema: T.StructType = DELIVERY_SCHEMA) ->
         unreadable = raw.isNotNull() & (~raw.rlike(pattern) | typed.isNull())
         problems.append(F.when(unreadable, F.lit(f"unreadable {field.name}")))
         values.append(typed.alias(field.name))
+    joined = texts
 
-    n_fields, n_header = F.size("_fields"), F.size("_header")
+    n_fields, n_header = F.col("_n_fields"), F.col("_n_header")
     reason = (
-        F.when(F.col("_header").isNull(), F.lit("no header line"))
+        F.when(n_header.isNull(), F.lit("no header line"))
         .when(
             n_fields != n_header,
             F.format_string("expected %d fields, found %d", n_header, n_fields),
@@ -135,8 +171,11 @@ def parse_delivery(lines: DataFrame, schema: T.StructType = DELIVERY_SCHEMA) ->
 
     Typed rows: file_name, line_no and the ``schema`` columns, one per
     readable data line. Quarantine: file_name, line_no, line, reason.
+    The classified lines are saved once to the checkpoint folder: both
+    outputs read them, and a filter on the kind would otherwise be pushed
+    into the parsing expressions and inline all of them.
     """
-    classified = classify_lines(lines, schema)
+    classified = cut_lineage(classify_lines(lines, schema))
     rows = classified.where(F.col("kind") == "data").select("file_name", "line_no", *schema.fieldNames())
     quarantine = classified.where(F.col("kind") == "bad").select(*QUARANTINE_COLUMNS)
     return rows, quarantine
