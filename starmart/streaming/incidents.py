@@ -34,12 +34,19 @@ def monthly_counts(rows: DataFrame) -> DataFrame:
 
 
 def daily_area_counts(rows: DataFrame) -> DataFrame:
-    """Incidents per one-day window of the report day and area code."""
+    """Incidents per one-day window of the report day and area code.
+
+    Rows whose report day does not read are kept, under a null report day:
+    they share a placeholder window and a flag in the grouping.
+    """
     day = report_day("DateReported").cast("timestamp_ntz")
-    counts = rows.groupBy(F.window(day, "1 day").alias("_window"), "AreaCode").agg(
-        F.count(F.lit(1)).alias("incidents")
-    )
-    return counts.select(F.to_date(F.col("_window.start")).alias("report_day"), "AreaCode", "incidents")
+    unread = day.isNull()
+    placeholder = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    counts = rows.groupBy(
+        F.window(F.coalesce(day, placeholder), "1 day").alias("_window"), unread.alias("_unread"), "AreaCode"
+    ).agg(F.count(F.lit(1)).alias("incidents"))
+    start = F.when(~F.col("_unread"), F.to_date(F.col("_window.start")))
+    return counts.select(start.alias("report_day"), "AreaCode", "incidents")
 
 
 def run_monthly_counts(

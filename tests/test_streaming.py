@@ -29,7 +29,7 @@ def test_daily_area_counts(spark, sf0001):
     folder = work_folder(spark, "test_daily_area")
     raw.repartition(4).write.parquet(f"{folder}/landing")
     result = incidents.run_daily_area_counts(spark, f"{folder}/landing", f"{folder}/sink", f"{folder}/ck", 1)
-    day = F.to_date(F.trim("DateReported"), "MM/dd/yyyy hh:mm:ss a")
+    day = F.try_to_date(F.trim("DateReported"), "MM/dd/yyyy hh:mm:ss a")
     expected = raw.groupBy(day.alias("report_day"), "AreaCode").agg(F.count(F.lit(1)).alias("incidents"))
     assert spark_rows(result) == spark_rows(expected)
 
