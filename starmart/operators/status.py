@@ -14,10 +14,11 @@ it is idempotent, so a repeated delivery can never change the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_day
+from starmart.operators.sequence import sequence_within_groups
 
 SECONDS_PER_DAY = 86_400
 
@@ -47,18 +48,14 @@ def status_history(log: DataFrame) -> DataFrame:
     """Each case's distinct changes in order, numbered from 1, with the status left.
 
     Ordered by changed_at, ties by change_id. ``previous_code`` is the status
-    of the change one step earlier, null for the first.
+    of the change one step earlier, null for the first. Numbering runs on a
+    global sort, so a case with very many changes is split over tasks.
     """
-    changes = distinct_changes(log)
-    w = Window.partitionBy("CaseID").orderBy("changed_at", "change_id")
-    return changes.select(
-        "CaseID",
-        F.row_number().over(w).alias("seq"),
-        "change_id",
-        "CaseStatusCode",
-        "changed_at",
-        F.lag("CaseStatusCode").over(w).alias("previous_code"),
+    changes = distinct_changes(log).select("CaseID", "change_id", "CaseStatusCode", "changed_at")
+    numbered = sequence_within_groups(
+        changes, "CaseID", ["changed_at", "change_id"], "CaseStatusCode", "seq", "previous_code"
     )
+    return numbered.select("CaseID", "seq", "change_id", "CaseStatusCode", "changed_at", "previous_code")
 
 
 def changes_per_day(log: DataFrame) -> DataFrame:

@@ -35,3 +35,29 @@ def test_preview_rows(spark):
     df = spark.createDataFrame([(2, "b"), (None, "x"), (1, None), (1, "a")], "c int, l string")
     got = [tuple(r) for r in preview_rows(df, 3, [("c", "asc"), ("l", "asc")]).collect()]
     assert got == [(None, "x"), (1, None), (1, "a")]
+
+
+def test_sequence_within_groups_splits_a_hot_group(spark):
+    from itertools import groupby
+
+    from starmart.operators.sequence import sequence_within_groups
+
+    random.seed(3)
+    # Made-up rows: group 1 holds about a third of them, some keys are null.
+    rows = [
+        (random.choice([1] * 30 + list(range(2, 60)) + [None] * 3), random.randint(0, 50), i, random.choice(["A", "B", None]))
+        for i in range(20000)
+    ]
+    df = spark.createDataFrame(rows, "g long, t int, id long, v string")
+    got = {r.id: (r.seq, r.prev) for r in sequence_within_groups(df, "g", ["t", "id"], "v", "seq", "prev").collect()}
+
+    def group_key(r):
+        return (r[0] is not None, r[0] or 0)
+
+    want = {}
+    for _, members in groupby(sorted(rows, key=lambda r: (group_key(r), r[1], r[2])), key=group_key):
+        previous = None
+        for i, r in enumerate(members, 1):
+            want[r[2]] = (i, previous)
+            previous = r[3]
+    assert got == want
