@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 # An ISO day: year-month-day with one- or two-digit month and day, optionally
 # followed by a space or 'T' and anything (a time part, which is dropped).
-ISO_DAY_REGEX = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T].*)?$"
+# Group 1 is the day part, read with ISO_DAY_FORMAT.
+ISO_DAY_REGEX = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?$"
+ISO_DAY_FORMAT = "yyyy-M-d"
 
 # How report days are written in the raw table, such as 03/14/2021 12:00:00 AM.
 REPORT_DAY_FORMAT = "MM/dd/yyyy hh:mm:ss a"
@@ -39,13 +41,12 @@ def _col(c: Column | str) -> Column:
 
 
 def iso_day(text: Column | str) -> Column:
-    """Read text as an ISO day; other text or an impossible day gives null."""
-    t = F.trim(_col(text))
-    year = F.regexp_extract(t, ISO_DAY_REGEX, 1)
-    month = F.lpad(F.regexp_extract(t, ISO_DAY_REGEX, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(t, ISO_DAY_REGEX, 3), 2, "0")
-    canonical = F.when(t.rlike(ISO_DAY_REGEX), F.concat_ws("-", year, month, day))
-    return F.try_to_date(canonical, "yyyy-MM-dd")
+    """Read text as an ISO day; other text or an impossible day gives null.
+
+    One regular expression isolates the day part (empty when the text does
+    not match) and a strict calendar parse rejects days such as 2021-02-30.
+    """
+    return F.try_to_date(F.regexp_extract(F.trim(_col(text)), ISO_DAY_REGEX, 1), ISO_DAY_FORMAT)
 
 
 def patterned_day(text: Column | str, pattern: str) -> Column:

@@ -21,7 +21,7 @@ from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, SCHEMA
 from starmart.operators.star import build_calendar, build_dimension, build_fact, build_star
 from starmart.operators.status import current_status
 from starmart.plans.reports import build_reports, stack_reports
-from starmart.sources.export import export_tables, exported_row_counts, read_exported
+from starmart.sources.export import export_tables, exported_row_counts, read_exported, run_together
 from starmart.sources.files import read_raw_csv, read_written_table, write_table
 from starmart.sources.views import publish_views
 from starmart.workspace import cut_lineage
@@ -65,17 +65,27 @@ def star_schema_etl(
     (table_name, n_rows) as written.
     """
     typed = with_incident_day(read_raw(spark, input_path, input_format))
-    tables = build_star(typed)
+    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt)
+    if publish:
+        publish_views(outputs)
+    return exported_row_counts(outputs, folders).select("table_name", "n_rows")
+
+
+def write_star_and_reports(
+    spark: SparkSession, typed_raw: DataFrame, output_dir: str, fmt: str = "parquet"
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write the eight schema tables, then the five reports computed from them.
+
+    Returns the thirteen outputs as read back from their folders, and each
+    output's relative folder.
+    """
+    tables = build_star(typed_raw)
     folders = export_tables(tables, output_dir, fmt)
     stored = read_exported(spark, tables, folders, output_dir, fmt)
     reports = build_reports(stored["fact_cases"], stored)
     report_folders = export_tables(reports, output_dir, fmt)
     stored_reports = read_exported(spark, reports, report_folders, output_dir, fmt)
-    outputs = {**stored, **stored_reports}
-    if publish:
-        publish_views(outputs)
-    counts = exported_row_counts(outputs, {**folders, **report_folders})
-    return counts.select("table_name", "n_rows")
+    return {**stored, **stored_reports}, {**folders, **report_folders}
 
 
 def refresh_reports(
@@ -98,6 +108,10 @@ def _replace(df: DataFrame, path: str) -> None:
     write_table(cut_lineage(df), path, "parquet", single_file=False)
 
 
+def _replacer(df: DataFrame, path: str):
+    return lambda: _replace(df, path)
+
+
 def _row_counts(spark: SparkSession, star_dir: str) -> DataFrame:
     stored = read_star(spark, star_dir)
     parts = [
@@ -130,8 +144,7 @@ def incremental_star_load(spark: SparkSession, star_dir: str, delivery: DataFram
     for dim in DIMENSIONS:
         both = stored[dim.name].unionByName(typed.select(dim.code, dim.label))
         merged[dim.name] = build_dimension(both, dim.code, dim.label)
-    for name, df in merged.items():
-        _replace(df, schema_path(star_dir, name))
+    run_together([_replacer(df, schema_path(star_dir, name)) for name, df in merged.items()])
     return _row_counts(spark, star_dir)
 
 
@@ -152,7 +165,13 @@ def apply_status_changes(spark: SparkSession, star_dir: str, log: DataFrame) ->
         "CaseStatusCode", F.coalesce(F.col("_current"), F.col("CaseStatusCode"))
     )
     statuses = stored["dim_status"].unionByName(current.select("CaseStatusCode", "CaseStatusDescription"))
-    _replace(updated.select(*FACT_COLUMNS), schema_path(star_dir, "fact_cases"))
-    _replace(build_dimension(statuses, "CaseStatusCode", "CaseStatusDescription"), schema_path(star_dir, "dim_status"))
+    run_together(
+        [
+            _replacer(updated.select(*FACT_COLUMNS), schema_path(star_dir, "fact_cases")),
+            _replacer(
+                build_dimension(statuses, "CaseStatusCode", "CaseStatusDescription"), schema_path(star_dir, "dim_status")
+            ),
+        ]
+    )
     return spark.read.parquet(schema_path(star_dir, "fact_cases"))
 

@@ -15,6 +15,7 @@ from starmart.operators.star import build_star
 from starmart.plans.common import INCIDENTS, delivery_lines, incidents
 from starmart.plans.etl import incremental_star_load as merge_delivery
 from starmart.plans.etl import star_schema_etl as build_and_store
+from starmart.plans.etl import write_star_and_reports
 from starmart.plans.report_jobs import (
     CASE_PER_AREA_PREMIS_SQL,
     CASES_PER_YEAR_SQL,
@@ -22,7 +23,6 @@ from starmart.plans.report_jobs import (
     TOP10_CRIMES_SQL,
     VICTIM_SEX_AGE_SQL,
 )
-from starmart.plans.reports import build_reports
 from starmart.plans.star_jobs import (
     DIM_AREA_SQL,
     DIM_CRIME_SQL,
@@ -34,8 +34,7 @@ from starmart.plans.star_jobs import (
     FACT_CASES_SQL,
 )
 from starmart.sources.delivery import line_audit, parse_delivery
-from starmart.sources.export import export_tables as write_table_set
-from starmart.sources.export import exported_row_counts, read_exported
+from starmart.sources.export import exported_row_counts
 from starmart.sources.files import read_csv_table, write_csv, write_parquet
 from starmart.sources.views import publish_views as register_views
 from starmart.sources.views import view_row_counts
@@ -76,20 +75,14 @@ STAR_SCHEMA_ETL_SQL = _union_all(
 )
 
 
-def _all_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    tables = build_star(incidents(spark, data_dir))
-    return {**tables, **build_reports(tables["fact_cases"], tables)}
-
-
 def export_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the thirteen outputs as a table set: Schema/<name> and Reports/<name>.
 
-    Returns (table_name, folder, n_rows) read back from each folder.
+    The schema tables are written first and the reports computed from the
+    stored fact. Returns (table_name, folder, n_rows) read back from each folder.
     """
-    folder = work_folder(spark, "export_tables")
-    outputs = _all_outputs(spark, data_dir)
-    folders = write_table_set(outputs, folder)
-    return exported_row_counts(read_exported(spark, outputs, folders, folder), folders)
+    stored, folders = write_star_and_reports(spark, incidents(spark, data_dir), work_folder(spark, "export_tables"))
+    return exported_row_counts(stored, folders)
 
 
 EXPORT_TABLES_SQL = _union_all(
@@ -107,9 +100,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     is registered under its name in both scopes. Returns (view_name, scope,
     n_rows) as a SQL count over each view gives.
     """
-    folder = work_folder(spark, "publish_views")
-    outputs = _all_outputs(spark, data_dir)
-    stored = read_exported(spark, outputs, write_table_set(outputs, folder), folder)
+    stored, _ = write_star_and_reports(spark, incidents(spark, data_dir), work_folder(spark, "publish_views"))
     return view_row_counts(spark, register_views(stored))
 
 

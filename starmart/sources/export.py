@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,24 +12,40 @@ from starmart.model import output_folder
 from starmart.sources.files import read_written_table, write_table
 
 
+# Independent writes submitted at once. Spark runs the jobs side by side,
+# which keeps every core busy when each job alone has only a few tasks.
+CONCURRENT_WRITES = 4
+
+
+def run_together(actions: list[Callable[[], None]], workers: int = CONCURRENT_WRITES) -> None:
+    """Run independent Spark actions from a few threads; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
+
+
 def export_tables(
     tables: dict[str, DataFrame],
     output_dir: str,
     fmt: str = "parquet",
     single_file: bool = True,
+    workers: int = CONCURRENT_WRITES,
 ) -> dict[str, str]:
     """Write each table to ``Schema/<name>`` (dim_ and fact_ tables) or ``Reports/<name>``.
 
     Every folder's earlier content is replaced. Fact tables are always
     written by all tasks in parallel; other tables, which are small and
-    sorted, go to one ordered part file when ``single_file``. Returns the
-    relative folder of each table.
+    sorted, go to one ordered part file when ``single_file``. The writes
+    are independent jobs and run side by side. Returns the relative folder
+    of each table.
     """
-    folders = {}
-    for name, df in tables.items():
-        folder = output_folder(name)
-        write_table(df, f"{output_dir}/{folder}", fmt, single_file and not name.startswith("fact_"))
-        folders[name] = folder
+    folders = {name: output_folder(name) for name in tables}
+
+    def writer(name: str) -> Callable[[], None]:
+        single = single_file and not name.startswith("fact_")
+        return lambda: write_table(tables[name], f"{output_dir}/{folders[name]}", fmt, single)
+
+    run_together([writer(name) for name in tables], workers)
     return folders
 
 
