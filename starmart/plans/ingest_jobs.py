@@ -34,7 +34,7 @@ from starmart.plans.star_jobs import (
     FACT_CASES_SQL,
 )
 from starmart.sources.delivery import line_audit, parse_delivery
-from starmart.sources.export import exported_row_counts
+from starmart.sources.export import exported_row_counts, run_together
 from starmart.sources.files import read_csv_table, write_csv, write_parquet
 from starmart.sources.views import publish_views as register_views
 from starmart.sources.views import view_row_counts
@@ -145,8 +145,7 @@ def csv_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, quarantine = parse_delivery(delivery_lines(spark, data_dir))
     folder = work_folder(spark, "csv_delivery_ingest")
-    write_parquet(rows, f"{folder}/rows")
-    write_parquet(quarantine, f"{folder}/quarantine")
+    run_together([lambda: write_parquet(rows, f"{folder}/rows"), lambda: write_parquet(quarantine, f"{folder}/quarantine")])
     return spark.read.parquet(f"{folder}/rows")
 
 

@@ -14,6 +14,7 @@ from starmart.operators import profiling as P
 from starmart.operators import quality as Q
 from starmart.operators.sketches import approx_frequent_values
 from starmart.plans.common import incidents, raw_incidents
+from starmart.sources.export import run_together
 from starmart.sources.files import write_parquet
 from starmart.workspace import cut_lineage, work_folder
 
@@ -132,8 +133,12 @@ def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_incidents(spark, data_dir)
     counts = cut_lineage(P.value_counts(raw, CODE_COLUMNS))
     folder = work_folder(spark, "raw_data_profile")
-    write_parquet(P.top_values(counts, 10), f"{folder}/top_values", single_file=True)
-    write_parquet(P.frequent_values(counts, 500), f"{folder}/frequent_values", single_file=True)
+    run_together(
+        [
+            lambda: write_parquet(P.top_values(counts, 10), f"{folder}/top_values", single_file=True),
+            lambda: write_parquet(P.frequent_values(counts, 500), f"{folder}/frequent_values", single_file=True),
+        ]
+    )
     return P.raw_profile(raw, "CaseID", CODE_COLUMNS, counts)
 
 
@@ -158,8 +163,9 @@ def validate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_incidents(spark, data_dir)
     passed, failed = Q.validate_incidents(raw, incidents(spark, data_dir))
     folder = work_folder(spark, "validate_incidents")
-    write_parquet(passed, f"{folder}/validated")
-    write_parquet(failed, f"{folder}/quarantine")
+    run_together(
+        [lambda: write_parquet(passed, f"{folder}/validated"), lambda: write_parquet(failed, f"{folder}/quarantine")]
+    )
     return spark.read.parquet(f"{folder}/quarantine")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import sized_broadcast
 from starmart.sources.views import publish_views
 
 AREA_PREMIS_REPORT = """
@@ -75,9 +76,13 @@ def run_sql_report(spark: SparkSession, name: str) -> DataFrame:
 def sql_reports(spark: SparkSession, star_tables: dict[str, DataFrame]) -> DataFrame:
     """Publish the star as session views and run all five SQL reports.
 
-    Returns (report, k1, k2, k3, incidents) with the keys as text.
+    Dimensions are published behind a size check: a dimension under the
+    broadcast row limit carries a broadcast hint in its view, so the SQL
+    joins never shuffle the fact. Returns (report, k1, k2, k3, incidents)
+    with the keys as text.
     """
-    publish_views(star_tables, session_scope=True, global_scope=False)
+    views = {name: sized_broadcast(df) if name.startswith("dim_") else df for name, df in star_tables.items()}
+    publish_views(views, session_scope=True, global_scope=False)
     parts = [
         run_sql_report(spark, name).select(F.lit(name).alias("report"), "k1", "k2", "k3", "incidents")
         for name in SQL_REPORTS
