@@ -104,6 +104,16 @@ GROUP BY ROLLUP (d.VictimDescent, f.VictimSex, f.VictimAge)
 """
 
 
+def relabel_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area and premise report under its original display headers (Greek)."""
+    return R.with_display_headers(case_per_area_premis(spark, data_dir))
+
+
+RELABEL_COLUMNS_SQL = f"""
+SELECT area AS "Area", premise AS "Τύπος", incidents AS "Αριθμός_Περιστατικών" FROM ({CASE_PER_AREA_PREMIS_SQL})
+"""
+
+
 def area_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per area code and occurrence month, the series behind area trends."""
     return R.area_month_counts(incidents(spark, data_dir))
