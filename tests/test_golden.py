@@ -158,3 +158,15 @@ def test_header_only_gives_empty_outputs(spark):
     for name, df in {**tables, **reports}.items():
         assert df.count() == 0, name
     assert len(DIMENSIONS) == 6
+
+
+def test_type_inference_reads_values(spark):
+    from starmart.sources.files import infer_csv_types
+
+    folder = f"{work_folder(spark, 'infer')}/in"
+    # Made-up file: a whole number, a decimal with a dot, a decimal with a comma, text.
+    lines = ["CaseID;latitude;Area;VictimAge", "1;34.5;North;30", "2;34.25;South;NA", "3;34,1;East;41"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    types = {r.column_name: r.dtype for r in infer_csv_types(spark, folder).collect()}
+    assert types["CaseID"] == "int"
+    assert types["Area"] == "string" and types["VictimAge"] == "string" and types["latitude"] == "string"
