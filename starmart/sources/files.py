@@ -33,6 +33,14 @@ RAW_CSV_OPTIONS = {
 }
 
 
+BYTE_ORDER_MARK = "\ufeff"
+
+
+def _clean_header(df: DataFrame) -> DataFrame:
+    # A file starting with a byte-order mark glues it to the first header name.
+    return df.toDF(*[c.lstrip(BYTE_ORDER_MARK) for c in df.columns])
+
+
 def _ordered_single(df: DataFrame, single_file: bool) -> DataFrame:
     # coalesce(1) after a sort keeps the sorted order in one part file.
     return df.coalesce(1) if single_file else df
@@ -88,7 +96,7 @@ def read_raw_csv(
     Numbers that do not read as their type become null. Columns of the
     declared schema missing from the header are null.
     """
-    text = spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})}).csv(path)
+    text = _clean_header(spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})}).csv(path))
     present = set(text.columns)
     columns = []
     for field in schema.fields:
@@ -115,7 +123,7 @@ def infer_csv_types(
     This is a full pass over the files (or the sampled fraction) and is the
     step a declared schema saves. Returns (position, column_name, dtype).
     """
-    inferred = (
+    inferred = _clean_header(
         spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})})
         .option("inferSchema", "true")
         .option("samplingRatio", str(sampling_ratio))

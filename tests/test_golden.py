@@ -170,3 +170,12 @@ def test_type_inference_reads_values(spark):
     types = {r.column_name: r.dtype for r in infer_csv_types(spark, folder).collect()}
     assert types["CaseID"] == "int"
     assert types["Area"] == "string" and types["VictimAge"] == "string" and types["latitude"] == "string"
+
+
+def test_header_with_byte_order_mark_binds_by_name(spark):
+    folder = f"{work_folder(spark, 'bom')}/in"
+    # Made-up file whose header starts with a byte-order mark and has its columns reordered.
+    lines = ["\ufeffArea;CaseID;DateOccured", "North;7;2020-02-29"]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    row = read_incident_csv(spark, folder).collect()[0]
+    assert (row.CaseID, row.Area, row.DateKey) == (7, "North", 20200229)
