@@ -18,8 +18,8 @@ ISO_DAY_FORMAT = "yyyy-M-d"
 # How report days are written in the raw table, such as 03/14/2021 12:00:00 AM.
 REPORT_DAY_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
-# DuckDB form of the ISO day rule, used by reference SQL of the jobs: the
-# column DateOccured of crime_incidents read as a DATE, or NULL.
+# DuckDB form of the ISO day rule, for the SQL statements of the jobs'
+# results: the column DateOccured of crime_incidents read as a DATE, or NULL.
 ISO_DAY_SQL = (
     "CASE WHEN regexp_matches(trim(DateOccured), "
     "'(?s)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T].*)?$') THEN try_cast("

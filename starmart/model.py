@@ -155,7 +155,7 @@ REPORTS = [
     "victim_sex_age",
 ]
 
-# Display headers of the original reports (Greek), by our column name.
+# Greek display headers of the report columns, by our column name.
 DISPLAY_HEADERS = {
     "incidents": "Αριθμός_Περιστατικών",
     "area": "Area",

@@ -105,7 +105,7 @@ GROUP BY ROLLUP (d.VictimDescent, f.VictimSex, f.VictimAge)
 
 
 def relabel_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area and premise report under its original display headers (Greek)."""
+    """The area and premise report under its Greek display headers."""
     return R.with_display_headers(case_per_area_premis(spark, data_dir))
 
 

@@ -125,7 +125,7 @@ def stack_reports(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def with_display_headers(report: DataFrame) -> DataFrame:
-    """Rename report columns to the original display headers (Greek)."""
+    """Rename report columns to their Greek display headers."""
     return report.withColumnsRenamed({c: DISPLAY_HEADERS[c] for c in report.columns if c in DISPLAY_HEADERS})
 
 

@@ -16,7 +16,7 @@ from starmart.model import RAW_INCIDENT_SCHEMA
 
 # CSV dialect of written tables: comma separated, header line, values with a
 # comma or quote quoted, inner quotes doubled, empty text written as an
-# empty field (so it reads back as null, like the reference tools expect).
+# empty field, so it reads back as null.
 CSV_WRITE_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "emptyValue": ""}
 
 # CSV dialect of raw incident files: semicolon separated, header line,

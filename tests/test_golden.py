@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_day, with_incident_day
+from starmart.functions.dates import parse_day
 from starmart.model import CODE_COLUMNS, DIMENSIONS, RAW_INCIDENT_SCHEMA
 from starmart.operators import profiling as P
 from starmart.operators.star import build_star
