@@ -1,12 +1,14 @@
-"""Numbering rows within groups in order, without gathering a group in one task.
+"""Numbering rows within groups in order, without gathering a hot group in one task.
 
 A window partitioned by the group key puts each group in one task, so one
 hot group (a case with a third of all changes, say) becomes one huge task.
-Here the rows are sorted globally by (group, order): range partitioning
-splits a hot group over several tasks. Each task numbers its rows per group
-and notes each row's previous value; only a group that crosses a task
-boundary needs a correction, and that comes from one summary row per task
-(the count and last value of its last group), which is broadcast back.
+The largest group is measured first (a partial aggregate, cheap). Under a
+row limit the plain window runs. Above it the rows are sorted globally by
+(group, order): range partitioning splits the hot group over several tasks.
+Each task numbers its rows per group and notes each row's previous value;
+only a group that crosses a task boundary needs a correction, and that comes
+from one summary row per task (the count and last value of its last group),
+which is broadcast back.
 """
 
 from __future__ import annotations
@@ -55,6 +57,16 @@ def _number_partition(group: str, value: str):
     return number
 
 
+# A group of at most this many rows is numbered by a plain window in one task.
+WINDOW_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, group: str) -> int:
+    """Row count of the largest group (0 for no rows)."""
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_rows"))
+    return sizes.agg(F.max("_rows")).collect()[0][0] or 0
+
+
 def sequence_within_groups(
     df: DataFrame,
     group: str,
@@ -62,12 +74,27 @@ def sequence_within_groups(
     value: str,
     seq: str = "seq",
     previous: str = "previous",
+    max_window_rows: int = WINDOW_GROUP_ROWS,
 ) -> DataFrame:
     """Add each row's 1-based place within its group in ``order`` and the previous row's ``value``.
 
     ``previous`` is null on a group's first row. Rows of a group that tie in
-    every ``order`` column may take either place.
+    every ``order`` column may take either place. Groups of up to
+    ``max_window_rows`` rows use a window; a larger one switches to the
+    split numbering.
     """
+    if largest_group(df, group) <= max_window_rows:
+        w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        return df.select(
+            *df.columns, F.row_number().over(w).alias(seq), F.lag(value).over(w).alias(previous)
+        )
+    return split_sequence(df, group, order, value, seq, previous)
+
+
+def split_sequence(
+    df: DataFrame, group: str, order: list[str], value: str, seq: str, previous: str
+) -> DataFrame:
+    """The numbering of :func:`sequence_within_groups` on a global sort, for hot groups."""
     sorted_rows = df.orderBy(F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
     value_type = df.schema[value].dataType
     schema = T.StructType(

@@ -49,7 +49,10 @@ def test_sequence_within_groups_splits_a_hot_group(spark):
         for i in range(20000)
     ]
     df = spark.createDataFrame(rows, "g long, t int, id long, v string")
-    got = {r.id: (r.seq, r.prev) for r in sequence_within_groups(df, "g", ["t", "id"], "v", "seq", "prev").collect()}
+    split = sequence_within_groups(df, "g", ["t", "id"], "v", "seq", "prev", max_window_rows=1000)
+    windowed = sequence_within_groups(df, "g", ["t", "id"], "v", "seq", "prev")
+    got = {r.id: (r.seq, r.prev) for r in split.collect()}
+    assert got == {r.id: (r.seq, r.prev) for r in windowed.collect()}
 
     def group_key(r):
         return (r[0] is not None, r[0] or 0)
