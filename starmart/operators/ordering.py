@@ -38,9 +38,13 @@ def with_global_position(
     partition index and local index from ``monotonically_increasing_id``,
     and the sorted rows are saved to the checkpoint folder so both passes
     below see the same order. The per-partition row counts (one row per
-    partition) give each partition's offset, which is broadcast back.
+    partition) give each partition's offset, which is broadcast back. Rows
+    equal in every sort key are told apart by an id taken before the sort,
+    so even many identical rows spread over several tasks.
     """
-    tagged = cut_lineage(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()))
+    with_tie = df.withColumn("_tie", F.monotonically_increasing_id())
+    ranked = with_tie.orderBy(*order, F.col("_tie")).drop("_tie")
+    tagged = cut_lineage(ranked.withColumn("_row_id", F.monotonically_increasing_id()))
     part = F.shiftright("_row_id", _PARTITION_SHIFT)
     local = F.col("_row_id").bitwiseAND((1 << _PARTITION_SHIFT) - 1)
     sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

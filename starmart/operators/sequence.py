@@ -95,7 +95,13 @@ def split_sequence(
     df: DataFrame, group: str, order: list[str], value: str, seq: str, previous: str
 ) -> DataFrame:
     """The numbering of :func:`sequence_within_groups` on a global sort, for hot groups."""
-    sorted_rows = df.orderBy(F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order])
+    # An id taken before the sort breaks ties, so identical rows of a hot
+    # group still spread over several tasks.
+    sorted_rows = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order], F.col("_tie"))
+        .drop("_tie")
+    )
     value_type = df.schema[value].dataType
     schema = T.StructType(
         df.schema.fields
