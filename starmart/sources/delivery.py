@@ -215,3 +215,16 @@ def file_lines(files: DataFrame, text: str = "value", name: str = "file_name") -
     return files.select(
         F.col(name).alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
     ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+
+
+def read_delivery_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, quarantine) of the delivery files in a folder.
+
+    Each file is read whole (one task per file, so files are expected to be
+    of bounded size), split into numbered lines and parsed like delivery
+    lines.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"), "value"
+    )
+    return parse_delivery(file_lines(files))

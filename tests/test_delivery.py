@@ -112,3 +112,15 @@ def test_real_delivery_matches_brute_force(spark, sf0001):
     want_rows, _ = brute_force(files)
     got = {(r.file_name, r.line_no): tuple(r)[2:] for r in csv_delivery_ingest(spark, sf0001).collect()}
     assert got == want_rows
+
+
+def test_files_on_storage_parse_like_lines(spark):
+    from starmart.sources.delivery import read_delivery_files
+    from starmart.workspace import work_folder
+
+    folder = work_folder(spark, "delivery_files")
+    spark.createDataFrame([("\n".join(FILE_A) + "\n",)], "value string").coalesce(1).write.text(f"{folder}/a")
+    rows, quarantine = read_delivery_files(spark, f"{folder}/a")
+    want_rows, want_bad = brute_force({"x": FILE_A})
+    assert sorted(tuple(r)[2:] for r in rows.collect()) == sorted(want_rows.values())
+    assert sorted(r.line_no for r in quarantine.collect()) == sorted(no for _, no in want_bad)
