@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     etl.add_argument("--output", required=True, help="folder for Schema/ and Reports/")
     etl.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
     etl.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    etl.add_argument("--fact-buckets", type=int, default=None, help="store the fact in this many case buckets")
 
     refresh = commands.add_parser("refresh", help="rebuild the reports of a stored star")
     refresh.add_argument("--star", required=True)
@@ -63,7 +64,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("starmart").getOrCreate()
     try:
         if args.command == "etl":
-            star_schema_etl(spark, args.input, args.output, args.input_format, args.format).show(truncate=False)
+            counts = star_schema_etl(
+                spark, args.input, args.output, args.input_format, args.format, fact_buckets=args.fact_buckets
+            )
+            counts.show(truncate=False)
         elif args.command == "refresh":
             refresh_reports(spark, args.star).groupBy("report").count().show(truncate=False)
         else:

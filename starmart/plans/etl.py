@@ -9,11 +9,15 @@ Reports are computed from the schema tables as written, not from the raw
 input: the raw table is read once per schema table (only the columns each
 needs), and the reports read the stored fact, which also cuts the lineage
 of everything downstream.
+
+The fact can be stored in case buckets (``fact_buckets``): one sub-folder
+per hash bucket of CaseID. A delivery merge or a status upsert then reads
+and rewrites only the buckets its cases fall in, instead of the whole fact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import with_incident_day
@@ -27,6 +31,16 @@ from starmart.sources.views import publish_views
 from starmart.workspace import cut_lineage
 
 
+# Partition column of a bucketed fact table, and the usual number of buckets.
+CASE_BUCKET = "case_bucket"
+FACT_BUCKETS = 64
+
+
+def case_bucket(buckets: int) -> Column:
+    """Hash bucket of CaseID in 0..buckets-1 (null cases share one bucket)."""
+    return F.pmod(F.xxhash64(F.col("CaseID")), F.lit(buckets)).cast("int")
+
+
 def read_raw(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
     """Raw incidents from Parquet or semicolon-separated files, with the declared schema."""
     if input_format == "parquet":
@@ -41,11 +55,25 @@ def schema_path(star_dir: str, name: str) -> str:
 
 
 def read_star(spark: SparkSession, star_dir: str, fmt: str = "parquet", schemas=None) -> dict[str, DataFrame]:
-    """The eight stored schema tables of a star folder."""
-    return {
+    """The eight stored schema tables of a star folder (the fact without its bucket column)."""
+    tables = {
         name: read_written_table(spark, schema_path(star_dir, name), fmt, (schemas or {}).get(name))
         for name in SCHEMA_TABLES
     }
+    tables["fact_cases"] = tables["fact_cases"].drop(CASE_BUCKET)
+    return tables
+
+
+def stored_fact_buckets(spark: SparkSession, star_dir: str, fact_buckets: int) -> bool:
+    """Whether the stored fact is bucketed; checks its buckets fit ``fact_buckets``."""
+    stored = spark.read.parquet(schema_path(star_dir, "fact_cases"))
+    if CASE_BUCKET not in stored.columns:
+        return False
+    # Answered from the folder names alone (a partition column).
+    highest = stored.agg(F.max(CASE_BUCKET)).collect()[0][0]
+    if highest is not None and highest >= fact_buckets:
+        raise ValueError(f"The stored fact has bucket {highest}; pass the bucket count it was written with")
+    return True
 
 
 def star_schema_etl(
@@ -55,6 +83,7 @@ def star_schema_etl(
     input_format: str = "parquet",
     fmt: str = "parquet",
     publish: bool = True,
+    fact_buckets: int | None = None,
 ) -> DataFrame:
     """Raw incidents to a stored star of eight tables and five reports.
 
@@ -62,17 +91,22 @@ def star_schema_etl(
     DateKey, writes ``Schema/<name>`` and ``Reports/<name>`` (replacing
     earlier outputs, so a restarted run leaves the same thirteen outputs),
     publishes every output as a session and a global view, and returns
-    (table_name, n_rows) as written.
+    (table_name, n_rows) as written. With ``fact_buckets`` the fact is
+    stored in that many case buckets.
     """
     typed = with_incident_day(read_raw(spark, input_path, input_format))
-    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt)
+    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt, fact_buckets)
     if publish:
         publish_views(outputs)
     return exported_row_counts(outputs, folders).select("table_name", "n_rows")
 
 
 def write_star_and_reports(
-    spark: SparkSession, typed_raw: DataFrame, output_dir: str, fmt: str = "parquet"
+    spark: SparkSession,
+    typed_raw: DataFrame,
+    output_dir: str,
+    fmt: str = "parquet",
+    fact_buckets: int | None = None,
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Write the eight schema tables, then the five reports computed from them.
 
@@ -80,8 +114,13 @@ def write_star_and_reports(
     output's relative folder.
     """
     tables = build_star(typed_raw)
-    folders = export_tables(tables, output_dir, fmt)
+    partitions = None
+    if fact_buckets:
+        tables["fact_cases"] = tables["fact_cases"].withColumn(CASE_BUCKET, case_bucket(fact_buckets))
+        partitions = {"fact_cases": [CASE_BUCKET]}
+    folders = export_tables(tables, output_dir, fmt, partitions=partitions)
     stored = read_exported(spark, tables, folders, output_dir, fmt)
+    stored["fact_cases"] = stored["fact_cases"].drop(CASE_BUCKET)
     reports = build_reports(stored["fact_cases"], stored)
     report_folders = export_tables(reports, output_dir, fmt)
     stored_reports = read_exported(spark, reports, report_folders, output_dir, fmt)
@@ -124,7 +163,9 @@ def _row_counts(spark: SparkSession, star_dir: str) -> DataFrame:
     return out
 
 
-def incremental_star_load(spark: SparkSession, star_dir: str, delivery: DataFrame) -> DataFrame:
+def incremental_star_load(
+    spark: SparkSession, star_dir: str, delivery: DataFrame, fact_buckets: int = FACT_BUCKETS
+) -> DataFrame:
     """Merge a delivery of raw incident rows into a stored Parquet star.
 
     Fact rows are upserted by CaseID with the delivery winning: every stored
@@ -132,46 +173,79 @@ def incremental_star_load(spark: SparkSession, star_dir: str, delivery: DataFram
     delivery row is added, so a delivered case keeps exactly its delivery
     rows. Each dimension gains the delivery's new (code, label) pairs. The
     stored tables are replaced; applying the same delivery again changes
-    nothing. Returns (table_name, n_rows) after the merge.
+    nothing. A fact stored in case buckets is read and rewritten only in the
+    buckets the delivery touches. Returns (table_name, n_rows) after the
+    merge.
     """
     typed = with_incident_day(delivery)
     stored = read_star(spark, star_dir)
     delivered_cases = typed.select("CaseID").where(F.col("CaseID").isNotNull()).distinct()
-    kept = stored["fact_cases"].join(delivered_cases, on="CaseID", how="left_anti")
-    merged = {"fact_cases": kept.select(*FACT_COLUMNS).unionByName(build_fact(typed))}
+    merged = {}
+    fact_path = schema_path(star_dir, "fact_cases")
+    if stored_fact_buckets(spark, star_dir, fact_buckets):
+        base = _touched_buckets(spark, fact_path, typed, fact_buckets)
+        kept = base.join(delivered_cases, on="CaseID", how="left_anti").select(*FACT_COLUMNS, CASE_BUCKET)
+        added = build_fact(typed).withColumn(CASE_BUCKET, case_bucket(fact_buckets))
+        fact_update = _bucket_replacer(kept.unionByName(added), fact_path)
+    else:
+        kept = stored["fact_cases"].join(delivered_cases, on="CaseID", how="left_anti")
+        merged["fact_cases"] = kept.select(*FACT_COLUMNS).unionByName(build_fact(typed))
+        fact_update = None
     new_days = build_calendar(typed)
     merged["dim_date"] = build_calendar(stored["dim_date"].select("Date").unionByName(new_days.select("Date")))
     for dim in DIMENSIONS:
         both = stored[dim.name].unionByName(typed.select(dim.code, dim.label))
         merged[dim.name] = build_dimension(both, dim.code, dim.label)
-    run_together([_replacer(df, schema_path(star_dir, name)) for name, df in merged.items()])
+    updates = [_replacer(df, schema_path(star_dir, name)) for name, df in merged.items()]
+    run_together(updates + ([fact_update] if fact_update else []))
     return _row_counts(spark, star_dir)
 
 
-def apply_status_changes(spark: SparkSession, star_dir: str, log: DataFrame) -> DataFrame:
+def _touched_buckets(spark: SparkSession, fact_path: str, cases: DataFrame, fact_buckets: int) -> DataFrame:
+    """Stored fact rows of the buckets that ``cases`` fall in, reading only those folders."""
+    # At most fact_buckets values, so they come to the driver as a filter on
+    # the partition column and the scan lists only those folders.
+    touched = [r[0] for r in cases.select(case_bucket(fact_buckets)).distinct().collect()]
+    return spark.read.parquet(fact_path).where(F.col(CASE_BUCKET).isin(touched))
+
+
+def _bucket_replacer(rows: DataFrame, path: str):
+    # Saved first, then only the buckets present in the rows are replaced.
+    return lambda: write_table(
+        cut_lineage(rows), path, "parquet", partition_by=[CASE_BUCKET], replace_partitions=True
+    )
+
+
+def apply_status_changes(
+    spark: SparkSession, star_dir: str, log: DataFrame, fact_buckets: int = FACT_BUCKETS
+) -> DataFrame:
     """Upsert each case's current status from a change log into a stored star.
 
     Fact rows whose CaseID has a current status take its code; all other
     rows, null CaseIDs included, stay. Cases of the log absent from the fact
     are not inserted. dim_status gains the (code, label) pairs of the
-    winning changes. Both tables are replaced; running again with the same
-    log changes nothing. Returns the updated fact rows as stored.
+    winning changes. Both tables are replaced (for a bucketed fact, only the
+    buckets of the log's cases); running again with the same log changes
+    nothing. Returns the updated fact rows as stored.
     """
     current = current_status(log)
     stored = read_star(spark, star_dir)
-    fact = stored["fact_cases"]
     latest = current.select("CaseID", F.col("CaseStatusCode").alias("_current"))
-    updated = fact.join(latest, on="CaseID", how="left").withColumn(
-        "CaseStatusCode", F.coalesce(F.col("_current"), F.col("CaseStatusCode"))
-    )
+
+    def updated(fact: DataFrame, extra: list[str]) -> DataFrame:
+        joined = fact.join(latest, on="CaseID", how="left")
+        status = F.coalesce(F.col("_current"), F.col("CaseStatusCode")).alias("CaseStatusCode")
+        return joined.select(*[status if c == "CaseStatusCode" else F.col(c) for c in FACT_COLUMNS + extra])
+
+    fact_path = schema_path(star_dir, "fact_cases")
+    if stored_fact_buckets(spark, star_dir, fact_buckets):
+        base = _touched_buckets(spark, fact_path, current, fact_buckets)
+        fact_update = _bucket_replacer(updated(base, [CASE_BUCKET]), fact_path)
+    else:
+        fact_update = _replacer(updated(stored["fact_cases"], []), fact_path)
     statuses = stored["dim_status"].unionByName(current.select("CaseStatusCode", "CaseStatusDescription"))
-    run_together(
-        [
-            _replacer(updated.select(*FACT_COLUMNS), schema_path(star_dir, "fact_cases")),
-            _replacer(
-                build_dimension(statuses, "CaseStatusCode", "CaseStatusDescription"), schema_path(star_dir, "dim_status")
-            ),
-        ]
+    status_update = _replacer(
+        build_dimension(statuses, "CaseStatusCode", "CaseStatusDescription"), schema_path(star_dir, "dim_status")
     )
-    return spark.read.parquet(schema_path(star_dir, "fact_cases"))
-
+    run_together([fact_update, status_update])
+    return spark.read.parquet(fact_path).drop(CASE_BUCKET)

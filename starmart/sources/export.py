@@ -30,20 +30,22 @@ def export_tables(
     fmt: str = "parquet",
     single_file: bool = True,
     workers: int = CONCURRENT_WRITES,
+    partitions: dict[str, list[str]] | None = None,
 ) -> dict[str, str]:
     """Write each table to ``Schema/<name>`` (dim_ and fact_ tables) or ``Reports/<name>``.
 
     Every folder's earlier content is replaced. Fact tables are always
     written by all tasks in parallel; other tables, which are small and
-    sorted, go to one ordered part file when ``single_file``. The writes
-    are independent jobs and run side by side. Returns the relative folder
-    of each table.
+    sorted, go to one ordered part file when ``single_file``. ``partitions``
+    names partition columns per table. The writes are independent jobs and
+    run side by side. Returns the relative folder of each table.
     """
     folders = {name: output_folder(name) for name in tables}
 
     def writer(name: str) -> Callable[[], None]:
         single = single_file and not name.startswith("fact_")
-        return lambda: write_table(tables[name], f"{output_dir}/{folders[name]}", fmt, single)
+        partition_by = (partitions or {}).get(name)
+        return lambda: write_table(tables[name], f"{output_dir}/{folders[name]}", fmt, single, partition_by)
 
     run_together([writer(name) for name in tables], workers)
     return folders

@@ -46,9 +46,25 @@ def _ordered_single(df: DataFrame, single_file: bool) -> DataFrame:
     return df.coalesce(1) if single_file else df
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def _writer(df: DataFrame, single_file: bool, partition_by: list[str] | None, replace_partitions: bool):
+    writer = _ordered_single(df, single_file).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if replace_partitions:
+        # Only the partitions present in ``df`` are replaced; the others stay.
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    return writer
+
+
+def write_csv(
+    df: DataFrame,
+    path: str,
+    single_file: bool = False,
+    partition_by: list[str] | None = None,
+    replace_partitions: bool = False,
+) -> None:
     """Write ``df`` as comma-separated text with a header, replacing the folder."""
-    _ordered_single(df, single_file).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    _writer(df, single_file, partition_by, replace_partitions).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -56,17 +72,35 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.schema(schema).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as Parquet, replacing the folder; lossless for every type."""
-    _ordered_single(df, single_file).write.mode("overwrite").parquet(path)
+def write_parquet(
+    df: DataFrame,
+    path: str,
+    single_file: bool = False,
+    partition_by: list[str] | None = None,
+    replace_partitions: bool = False,
+) -> None:
+    """Write ``df`` as Parquet, replacing the folder; lossless for every type.
+
+    With ``partition_by`` the rows go to one sub-folder per value; with
+    ``replace_partitions`` only the sub-folders present in ``df`` are
+    replaced.
+    """
+    _writer(df, single_file, partition_by, replace_partitions).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
-    """Write a table as ``parquet`` or ``csv``, replacing the folder."""
+def write_table(
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    single_file: bool = False,
+    partition_by: list[str] | None = None,
+    replace_partitions: bool = False,
+) -> None:
+    """Write a table as ``parquet`` or ``csv``, replacing the folder (or its partitions)."""
     if fmt == "parquet":
-        write_parquet(df, path, single_file)
+        write_parquet(df, path, single_file, partition_by, replace_partitions)
     elif fmt == "csv":
-        write_csv(df, path, single_file)
+        write_csv(df, path, single_file, partition_by, replace_partitions)
     else:
         raise ValueError(f"Unknown table format: {fmt}")
 

@@ -59,3 +59,32 @@ def test_status_upsert_is_idempotent(spark, sf0001):
     assert winners.join(dim, ["CaseStatusCode", "CaseStatusDescription"], "left_anti").where(
         F.col("CaseStatusDescription").isNotNull()
     ).count() == 0
+
+
+def test_bucketed_fact_merges_like_a_plain_one(spark, sf0001):
+    source = table_path(sf0001, "crime_incidents")
+    plain, bucketed = work_folder(spark, "plain_star"), work_folder(spark, "bucketed_star")
+    assert counts(star_schema_etl(spark, source, plain, publish=False)) == counts(
+        star_schema_etl(spark, source, bucketed, publish=False, fact_buckets=8)
+    )
+    assert "case_bucket" in spark.read.parquet(f"{bucketed}/Schema/fact_cases").columns
+    rows, _ = parse_delivery(delivery_lines(spark, sf0001))
+    delivery = rows.select(*DELIVERY_COLUMNS)
+    merged_plain = counts(incremental_star_load(spark, plain, delivery, fact_buckets=8))
+    merged_bucketed = counts(incremental_star_load(spark, bucketed, delivery, fact_buckets=8))
+    assert merged_plain == merged_bucketed
+    assert counts(incremental_star_load(spark, bucketed, delivery, fact_buckets=8)) == merged_bucketed
+    assert spark_rows(read_star(spark, plain)["fact_cases"]) == spark_rows(read_star(spark, bucketed)["fact_cases"])
+    log = status_log(spark, sf0001)
+    assert spark_rows(apply_status_changes(spark, plain, log, fact_buckets=8)) == spark_rows(
+        apply_status_changes(spark, bucketed, log, fact_buckets=8)
+    )
+
+
+def test_bucket_count_must_match(spark, sf0001):
+    import pytest
+
+    star = work_folder(spark, "bucket_mismatch")
+    star_schema_etl(spark, table_path(sf0001, "crime_incidents"), star, publish=False, fact_buckets=16)
+    with pytest.raises(ValueError, match="bucket count"):
+        apply_status_changes(spark, star, status_log(spark, sf0001), fact_buckets=4)
