@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> None:
 
     refresh = commands.add_parser("refresh", help="rebuild the reports of a stored star")
     refresh.add_argument("--star", required=True)
+    refresh.add_argument("--format", choices=["parquet", "csv"], default="parquet")
 
     run = commands.add_parser("run", help="run one job and write its result")
     run.add_argument("job")
@@ -69,7 +70,7 @@ def main(argv: list[str] | None = None) -> None:
             )
             counts.show(truncate=False)
         elif args.command == "refresh":
-            refresh_reports(spark, args.star).groupBy("report").count().show(truncate=False)
+            refresh_reports(spark, args.star, fmt=args.format).groupBy("report").count().show(truncate=False)
         else:
             write_table(jobs()[args.job](spark, args.data_dir), args.output, args.format)
     finally:

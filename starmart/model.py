@@ -147,6 +147,17 @@ CODE_COLUMNS = [
 ]
 
 SCHEMA_TABLES = ["dim_date"] + [d.name for d in DIMENSIONS] + ["fact_cases"]
+
+_DATE_TYPES = {"Date": T.DateType(), "DateKey": T.IntegerType(), "DayOfWeek": T.StringType(), "MonthName": T.StringType()}
+
+# Schemas of the stored star tables (needed to read text outputs back).
+STAR_SCHEMAS = {
+    "dim_date": T.StructType([T.StructField(c, _DATE_TYPES.get(c, T.IntegerType())) for c in DATE_DIMENSION_COLUMNS]),
+    **{d.name: T.StructType([RAW_INCIDENT_SCHEMA[d.code], RAW_INCIDENT_SCHEMA[d.label]]) for d in DIMENSIONS},
+    "fact_cases": T.StructType(
+        [RAW_INCIDENT_SCHEMA[c] if c != "DateKey" else T.StructField("DateKey", T.IntegerType()) for c in FACT_COLUMNS]
+    ),
+}
 REPORTS = [
     "case_per_area_premis",
     "top10_crimes",

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import with_incident_day
-from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, SCHEMA_TABLES
+from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, SCHEMA_TABLES, STAR_SCHEMAS
 from starmart.operators.star import build_calendar, build_dimension, build_fact, build_star
 from starmart.operators.status import current_status
 from starmart.plans.reports import build_reports, stack_reports
@@ -56,10 +56,8 @@ def schema_path(star_dir: str, name: str) -> str:
 
 def read_star(spark: SparkSession, star_dir: str, fmt: str = "parquet", schemas=None) -> dict[str, DataFrame]:
     """The eight stored schema tables of a star folder (the fact without its bucket column)."""
-    tables = {
-        name: read_written_table(spark, schema_path(star_dir, name), fmt, (schemas or {}).get(name))
-        for name in SCHEMA_TABLES
-    }
+    declared = {**STAR_SCHEMAS, **(schemas or {})}
+    tables = {name: read_written_table(spark, schema_path(star_dir, name), fmt, declared[name]) for name in SCHEMA_TABLES}
     tables["fact_cases"] = tables["fact_cases"].drop(CASE_BUCKET)
     return tables
 

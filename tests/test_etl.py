@@ -8,7 +8,7 @@ from helpers import spark_rows
 from starmart.model import DELIVERY_COLUMNS, REPORTS, SCHEMA_TABLES
 from starmart.operators.status import current_status
 from starmart.plans.common import delivery_lines, status_log
-from starmart.plans.etl import apply_status_changes, incremental_star_load, read_star, star_schema_etl
+from starmart.plans.etl import apply_status_changes, incremental_star_load, read_star, refresh_reports, star_schema_etl
 from starmart.sources.delivery import parse_delivery
 from starmart.workspace import table_path, work_folder
 
@@ -33,6 +33,8 @@ def test_csv_outputs_round_trip(spark, sf0001):
     first = counts(star_schema_etl(spark, table_path(sf0001, "crime_incidents"), out, fmt="csv", publish=False))
     assert first["fact_cases"] == spark.read.option("header", True).csv(f"{out}/Schema/fact_cases").count()
     assert len(spark.read.text(f"{out}/Reports/top10_crimes").inputFiles()) == 1
+    refreshed = refresh_reports(spark, out, fmt="csv")
+    assert refreshed.where("report = 'top10_crimes'").count() == first["top10_crimes"]
 
 
 def test_incremental_load_is_idempotent(spark, sf0001):
