@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.sources.delivery import DELIVERY_ROWS_SCHEMA, QUARANTINE_SCHEMA, file_lines, parse_delivery
 from starmart.streaming.sinks import read_batches, run_until_caught_up
@@ -36,12 +37,25 @@ def _parse_batch(output: str):
     return parse
 
 
-def run_delivery_ingest(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Ingest every file that landed and was not ingested yet; return (rows, quarantine)."""
+def delivery_ingest_writer(
+    spark: SparkSession, landing: str, output: str, max_files_per_trigger: int | None = None
+) -> DataStreamWriter:
+    """The delivery ingest stream, ready to start with a checkpoint and any trigger."""
     files = delivery_file_stream(spark, landing, max_files_per_trigger)
-    run_until_caught_up(files.writeStream.foreachBatch(_parse_batch(output)), checkpoint)
+    return files.writeStream.foreachBatch(_parse_batch(output))
+
+
+def ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) written so far by the delivery ingest stream."""
     rows = read_batches(spark, f"{output}/rows", DELIVERY_ROWS_SCHEMA).drop("batch_id")
     quarantine = read_batches(spark, f"{output}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
     return rows, quarantine
+
+
+def run_delivery_ingest(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Ingest every file that landed and was not ingested yet; return (rows, quarantine)."""
+    run_until_caught_up(delivery_ingest_writer(spark, landing, output, max_files_per_trigger), checkpoint)
+    return ingested(spark, output)
+

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import report_day, with_incident_day
 from starmart.model import RAW_INCIDENT_SCHEMA
@@ -49,19 +50,45 @@ def daily_area_counts(rows: DataFrame) -> DataFrame:
     return counts.select(start.alias("report_day"), "AreaCode", "incidents")
 
 
+def monthly_counts_writer(
+    spark: SparkSession, source: str, sink: str, max_files_per_trigger: int | None = None
+) -> DataStreamWriter:
+    """The monthly counts stream, ready to start with a checkpoint and any trigger."""
+    counts = monthly_counts(incident_stream(spark, source, max_files_per_trigger))
+    return counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+
+
+def daily_area_counts_writer(
+    spark: SparkSession, source: str, sink: str, max_files_per_trigger: int | None = None
+) -> DataStreamWriter:
+    """The per report day and area counts stream, ready to start."""
+    counts = daily_area_counts(incident_stream(spark, source, max_files_per_trigger))
+    return counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+
+
+def monthly_counts_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The current monthly counts kept by the stream in ``sink``."""
+    schema = monthly_counts(spark.createDataFrame([], RAW_INCIDENT_SCHEMA)).schema
+    return latest_rows(spark, sink, ["year", "month"], ["incidents"], schema)
+
+
+def daily_area_counts_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The current per report day and area counts kept by the stream in ``sink``."""
+    schema = daily_area_counts(spark.createDataFrame([], RAW_INCIDENT_SCHEMA)).schema
+    return latest_rows(spark, sink, ["report_day", "AreaCode"], ["incidents"], schema)
+
+
 def run_monthly_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Bring the monthly counts up to date with the files in ``source``; return them."""
-    counts = monthly_counts(incident_stream(spark, source, max_files_per_trigger))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
-    return latest_rows(spark, sink, ["year", "month"], ["incidents"], counts.schema)
+    run_until_caught_up(monthly_counts_writer(spark, source, sink, max_files_per_trigger), checkpoint)
+    return monthly_counts_table(spark, sink)
 
 
 def run_daily_area_counts(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Bring the per report day and area counts up to date; return them."""
-    counts = daily_area_counts(incident_stream(spark, source, max_files_per_trigger))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
-    return latest_rows(spark, sink, ["report_day", "AreaCode"], ["incidents"], counts.schema)
+    run_until_caught_up(daily_area_counts_writer(spark, source, sink, max_files_per_trigger), checkpoint)
+    return daily_area_counts_table(spark, sink)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 
@@ -46,6 +46,11 @@ def latest_rows(spark: SparkSession, sink: str, keys: list[str], values: list[st
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def start_continuous(writer: DataStreamWriter, checkpoint: str, interval: str = "1 minute") -> StreamingQuery:
+    """Start a stream that keeps running, one micro-batch per ``interval``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, saving progress in ``checkpoint``.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.model import STATUS_LOG_SCHEMA
 from starmart.streaming.sinks import batch_writer, latest_rows, run_until_caught_up
@@ -41,6 +42,32 @@ def current_status_updates(log: DataFrame) -> DataFrame:
     return latest.select("CaseID", *[F.col(f"_latest.{c}").alias(c) for c in CURRENT_COLUMNS])
 
 
+def current_status_writer(
+    spark: SparkSession, source: str, sink: str, max_files_per_trigger: int | None = None
+) -> DataStreamWriter:
+    """The current status stream, ready to start with a checkpoint and any trigger."""
+    updates = current_status_updates(status_stream(spark, source, max_files_per_trigger))
+    return updates.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+
+
+def current_status_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The current status table kept by the stream in ``sink``: every case's latest row."""
+    schema = current_status_updates(spark.createDataFrame([], STATUS_LOG_SCHEMA)).schema
+    return latest_rows(spark, sink, ["CaseID"], CURRENT_COLUMNS, schema)
+
+
+def dedup_writer(
+    spark: SparkSession, source: str, sink: str, max_files_per_trigger: int | None = None
+) -> DataStreamWriter:
+    """The change dedup stream into a Parquet sink, ready to start.
+
+    The file sink commits each batch in its own log, so a replayed batch is
+    never appended twice.
+    """
+    changes = unique_changes(status_stream(spark, source, max_files_per_trigger))
+    return changes.writeStream.format("parquet").option("path", sink).outputMode("append")
+
+
 def run_current_status(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -49,19 +76,13 @@ def run_current_status(
     Each batch upserts the cases it changed; the table is every case's row
     from its latest batch.
     """
-    updates = current_status_updates(status_stream(spark, source, max_files_per_trigger))
-    run_until_caught_up(updates.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
-    return latest_rows(spark, sink, ["CaseID"], CURRENT_COLUMNS, updates.schema)
+    run_until_caught_up(current_status_writer(spark, source, sink, max_files_per_trigger), checkpoint)
+    return current_status_table(spark, sink)
 
 
 def run_dedup(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Append each change once to a Parquet sink; return the sink's rows.
-
-    The file sink commits each batch in its own log, so a replayed batch is
-    never appended twice.
-    """
-    changes = unique_changes(status_stream(spark, source, max_files_per_trigger))
-    run_until_caught_up(changes.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    """Append each change once to a Parquet sink; return the sink's rows."""
+    run_until_caught_up(dedup_writer(spark, source, sink, max_files_per_trigger), checkpoint)
     return spark.read.schema(STATUS_LOG_SCHEMA).parquet(sink)

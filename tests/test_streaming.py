@@ -74,3 +74,17 @@ def test_delivery_stream_equals_batch(spark):
     assert spark_rows(rows) == spark_rows(batch_rows)
     assert spark_rows(quarantine) == spark_rows(batch_quarantine)
     assert rows.count() == 2
+
+
+def test_continuous_start_and_stop(spark, sf0001):
+    from starmart.streaming.sinks import start_continuous
+
+    raw = raw_incidents(spark, sf0001)
+    folder = work_folder(spark, "test_continuous")
+    raw.repartition(2).write.parquet(f"{folder}/landing")
+    query = start_continuous(incidents.monthly_counts_writer(spark, f"{folder}/landing", f"{folder}/sink"), f"{folder}/ck", "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark_rows(incidents.monthly_counts_table(spark, f"{folder}/sink")) == spark_rows(incidents.monthly_counts(raw))
