@@ -73,8 +73,9 @@ def dimension_label_conflicts(raw: DataFrame, dimensions: list[Dimension]) -> Da
 
     Columns: dimension, code as text, n_labels, and the distinct non-null
     labels sorted. All dimensions are checked in one pass: the (code, label)
-    pairs are unpivoted and grouped once by (dimension, code), each task
-    collecting a code's few spellings before the shuffle.
+    pairs are unpivoted, made distinct (a hash aggregate that combines
+    repeats per task), and the few distinct spellings are then collected per
+    (dimension, code).
     """
     pairs = F.explode(
         F.array(
@@ -88,18 +89,13 @@ def dimension_label_conflicts(raw: DataFrame, dimensions: list[Dimension]) -> Da
             ]
         )
     )
-    per_code = (
-        raw.select(pairs.alias("_pair"))
-        .select("_pair.*")
-        .where(F.col("code").isNotNull())
-        .groupBy("dimension", "code")
-        .agg(
-            F.array_sort(F.collect_set("label")).alias("labels"),
-            F.max(F.col("label").isNull().cast("int")).alias("_null_label"),
-        )
+    distinct_pairs = (
+        raw.select(pairs.alias("_pair")).select("_pair.*").where(F.col("code").isNotNull()).distinct()
+    )
+    per_code = distinct_pairs.groupBy("dimension", "code").agg(
+        _count().alias("n_labels"), F.array_sort(F.collect_set("label")).alias("labels")
     )
-    n_labels = (F.size("labels") + F.col("_null_label")).cast("long")
-    return per_code.select("dimension", "code", n_labels.alias("n_labels"), "labels").where(F.col("n_labels") >= 2)
+    return per_code.where(F.col("n_labels") >= 2)
 
 
 def unmatched_fact_codes(raw: DataFrame, dimensions: list[Dimension]) -> DataFrame:
