@@ -72,26 +72,30 @@ def dimension_label_conflicts(raw: DataFrame, dimensions: list[Dimension]) -> Da
     """Codes that carry two or more labels (null counted as a label).
 
     Columns: dimension, code as text, n_labels, and the distinct non-null
-    labels sorted. Each code holds only its few spellings.
+    labels sorted. All dimensions are checked in one pass: the (code, label)
+    pairs are unpivoted, made distinct (a hash aggregate that combines
+    repeats per task), and the few distinct spellings are then collected per
+    (dimension, code).
     """
-    parts = []
-    for dim in dimensions:
-        pairs = raw.select(dim.code, dim.label).distinct().where(F.col(dim.code).isNotNull())
-        per_code = pairs.groupBy(dim.code).agg(
-            _count().alias("n_labels"), F.array_sort(F.collect_set(dim.label)).alias("labels")
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(dim.name).alias("dimension"),
+                    F.col(dim.code).cast("string").alias("code"),
+                    F.col(dim.label).alias("label"),
+                )
+                for dim in dimensions
+            ]
         )
-        parts.append(
-            per_code.where(F.col("n_labels") >= 2).select(
-                F.lit(dim.name).alias("dimension"),
-                F.col(dim.code).cast("string").alias("code"),
-                "n_labels",
-                "labels",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    distinct_pairs = (
+        raw.select(pairs.alias("_pair")).select("_pair.*").where(F.col("code").isNotNull()).distinct()
+    )
+    per_code = distinct_pairs.groupBy("dimension", "code").agg(
+        _count().alias("n_labels"), F.array_sort(F.collect_set("label")).alias("labels")
+    )
+    return per_code.where(F.col("n_labels") >= 2)
 
 
 def unmatched_fact_codes(raw: DataFrame, dimensions: list[Dimension]) -> DataFrame:
