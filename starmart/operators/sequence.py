@@ -28,10 +28,10 @@ from starmart.workspace import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _number_partition(group: str, value: str):
+def _number_partition(group: str, values: list[str]):
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        start, last_key, last_seq, last_value, has_last = 0, None, 0, None, False
+        start, last_key, last_seq, last_values, has_last = 0, None, 0, [], False
         for batch in batches:
             if batch.empty:
                 continue
@@ -41,17 +41,20 @@ def _number_partition(group: str, value: str):
             new_group.iloc[0] = True
             local = new_group.cumsum()
             seq = batch.groupby(local.values).cumcount().to_numpy() + 1
-            prev = batch[value].shift().where(~new_group, None).astype(object)
+            prev = [batch[v].astype(object).shift().where(~new_group, None) for v in values]
             if has_last:
                 first_key = keys.iloc[0]
                 same = (pd.isna(first_key) and pd.isna(last_key)) or (first_key == last_key)
                 if same:
                     cont = (local == 1).to_numpy()
                     seq[cont] += last_seq
-                    prev.iloc[0] = last_value
-            out = batch.assign(_part=part, _idx=range(start, start + len(batch)), _seq=seq, _prev=prev.values)
+                    for column, carried in zip(prev, last_values):
+                        column.iloc[0] = carried
+            extra = {f"_prev{i}": column.values for i, column in enumerate(prev)}
+            out = batch.assign(_part=part, _idx=range(start, start + len(batch)), _seq=seq, **extra)
             start += len(batch)
-            last_key, last_seq, last_value, has_last = keys.iloc[-1], int(seq[-1]), batch[value].iloc[-1], True
+            last_key, last_seq, has_last = keys.iloc[-1], int(seq[-1]), True
+            last_values = [batch[v].astype(object).iloc[-1] for v in values]
             yield out
 
     return number
@@ -71,28 +74,30 @@ def sequence_within_groups(
     df: DataFrame,
     group: str,
     order: list[str],
-    value: str,
+    value: str | list[str],
     seq: str = "seq",
-    previous: str = "previous",
+    previous: str | list[str] = "previous",
     max_window_rows: int = WINDOW_GROUP_ROWS,
 ) -> DataFrame:
-    """Add each row's 1-based place within its group in ``order`` and the previous row's ``value``.
+    """Add each row's 1-based place within its group in ``order`` and the previous row's values.
 
-    ``previous`` is null on a group's first row. Rows of a group that tie in
-    every ``order`` column may take either place. Groups of up to
+    ``value`` names one column or several, ``previous`` the matching output
+    columns, null on a group's first row. Rows of a group that tie in every
+    ``order`` column may take either place. Groups of up to
     ``max_window_rows`` rows use a window; a larger one switches to the
     split numbering.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    previous_names = [previous] if isinstance(previous, str) else list(previous)
     if largest_group(df, group) <= max_window_rows:
         w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        return df.select(
-            *df.columns, F.row_number().over(w).alias(seq), F.lag(value).over(w).alias(previous)
-        )
-    return split_sequence(df, group, order, value, seq, previous)
+        lagged = [F.lag(v).over(w).alias(name) for v, name in zip(values, previous_names)]
+        return df.select(*df.columns, F.row_number().over(w).alias(seq), *lagged)
+    return split_sequence(df, group, order, values, seq, previous_names)
 
 
 def split_sequence(
-    df: DataFrame, group: str, order: list[str], value: str, seq: str, previous: str
+    df: DataFrame, group: str, order: list[str], values: list[str], seq: str, previous: list[str]
 ) -> DataFrame:
     """The numbering of :func:`sequence_within_groups` on a global sort, for hot groups."""
     # An id taken before the sort breaks ties, so identical rows of a hot
@@ -102,23 +107,22 @@ def split_sequence(
         .orderBy(F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order], F.col("_tie"))
         .drop("_tie")
     )
-    value_type = df.schema[value].dataType
     schema = T.StructType(
         df.schema.fields
         + [
             T.StructField("_part", T.IntegerType()),
             T.StructField("_idx", T.LongType()),
             T.StructField("_seq", T.LongType()),
-            T.StructField("_prev", value_type),
         ]
+        + [T.StructField(f"_prev{i}", df.schema[v].dataType) for i, v in enumerate(values)]
     )
-    numbered = cut_lineage(sorted_rows.mapInPandas(_number_partition(group, value), schema))
+    numbered = cut_lineage(sorted_rows.mapInPandas(_number_partition(group, values), schema))
 
     stats = numbered.groupBy("_part").agg(
         F.min_by(group, "_idx").alias("_first_key"),
         F.max_by(group, "_idx").alias("_last_key"),
         F.max_by("_seq", "_idx").alias("_last_seq"),
-        F.max_by(value, "_idx").alias("_last_value"),
+        *[F.max_by(v, "_idx").alias(f"_last{i}") for i, v in enumerate(values)],
     )
     # One row per task. A group crossing task boundaries holds a contiguous
     # run of tasks, so its rows before task p are the running sum of the
@@ -133,11 +137,14 @@ def split_sequence(
         "_first_key",
         F.coalesce(continues, F.lit(False)).alias("_continues"),
         F.lag("_ending_rows").over(by_part).alias("_carry"),
-        F.lag("_last_value").over(by_part).alias("_carry_value"),
+        *[F.lag(f"_last{i}").over(by_part).alias(f"_carry{i}") for i in range(len(values))],
     )
     joined = numbered.join(F.broadcast(carried), on="_part")
     in_carried_group = F.col("_continues") & F.col(group).eqNullSafe(F.col("_first_key"))
     first_of_task = in_carried_group & (F.col("_seq") == 1)
     seq_col: Column = (F.col("_seq") + F.when(in_carried_group, F.col("_carry")).otherwise(0)).cast("int")
-    prev_col = F.when(first_of_task, F.col("_carry_value")).otherwise(F.col("_prev"))
-    return joined.select(*df.columns, seq_col.alias(seq), prev_col.alias(previous))
+    prev_cols = [
+        F.when(first_of_task, F.col(f"_carry{i}")).otherwise(F.col(f"_prev{i}")).alias(name)
+        for i, name in enumerate(previous)
+    ]
+    return joined.select(*df.columns, seq_col.alias(seq), *prev_cols)

@@ -58,6 +58,35 @@ def status_history(log: DataFrame) -> DataFrame:
     return numbered.select("CaseID", "seq", "change_id", "CaseStatusCode", "changed_at", "previous_code")
 
 
+def status_durations(log: DataFrame, max_window_rows: int | None = None) -> DataFrame:
+    """Time each case spent in each status, over its closed periods.
+
+    A period runs from a change to the case's next distinct change (ordered
+    by changed_at, then change_id); the current status has no end yet and is
+    left out. Columns: CaseID, CaseStatusCode, periods and seconds (whole
+    seconds summed over those periods).
+    """
+    changes = distinct_changes(log).select("CaseID", "change_id", "CaseStatusCode", "changed_at")
+    limit = {} if max_window_rows is None else {"max_window_rows": max_window_rows}
+    numbered = sequence_within_groups(
+        changes,
+        "CaseID",
+        ["changed_at", "change_id"],
+        ["CaseStatusCode", "changed_at"],
+        "seq",
+        ["_left_code", "_left_at"],
+        **limit,
+    )
+    closed = numbered.where(F.col("seq") > 1).select(
+        "CaseID",
+        F.col("_left_code").alias("CaseStatusCode"),
+        (F.unix_seconds("changed_at") - F.unix_seconds("_left_at")).alias("_seconds"),
+    )
+    return closed.groupBy("CaseID", "CaseStatusCode").agg(
+        F.count(F.lit(1)).alias("periods"), F.sum("_seconds").alias("seconds")
+    )
+
+
 def changes_per_day(log: DataFrame) -> DataFrame:
     """Distinct changes per UTC day of changed_at and new status code."""
     return (

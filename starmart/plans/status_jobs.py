@@ -45,6 +45,23 @@ WINDOW w AS (PARTITION BY CaseID ORDER BY changed_at, change_id)
 """
 
 
+def status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time each case spent in each status, summed over its closed periods."""
+    return S.status_durations(status_log(spark, data_dir))
+
+
+STATUS_DURATIONS_SQL = """
+SELECT CaseID, left_code AS CaseStatusCode, count(*) AS periods,
+       CAST(sum(date_diff('second', left_at, changed_at)) AS BIGINT) AS seconds
+FROM (
+  SELECT CaseID, changed_at, lag(CaseStatusCode) OVER w AS left_code, lag(changed_at) OVER w AS left_at
+  FROM (SELECT DISTINCT * FROM case_status_log)
+  WINDOW w AS (PARTITION BY CaseID ORDER BY changed_at, change_id))
+WHERE left_at IS NOT NULL
+GROUP BY CaseID, left_code
+"""
+
+
 def status_changes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct status changes per UTC day and new status code."""
     return S.changes_per_day(status_log(spark, data_dir))

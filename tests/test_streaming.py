@@ -88,3 +88,10 @@ def test_continuous_start_and_stop(spark, sf0001):
     finally:
         query.stop()
     assert spark_rows(incidents.monthly_counts_table(spark, f"{folder}/sink")) == spark_rows(incidents.monthly_counts(raw))
+
+
+def test_status_durations_paths_agree(spark, sf0001):
+    from starmart.operators.status import status_durations
+
+    log = status_log(spark, sf0001)
+    assert spark_rows(status_durations(log, max_window_rows=1)) == spark_rows(status_durations(log))
