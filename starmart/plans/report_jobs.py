@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import INCIDENT_DAYS_SQL
 from starmart.plans import reports as R
-from starmart.plans.common import INCIDENTS, incidents, star
+from starmart.plans.common import INCIDENTS, incidents, raw_incidents, star
 from starmart.plans.etl import refresh_reports, star_schema_etl
 from starmart.plans.sql_reports import sql_reports as run_sql_reports
 from starmart.plans.star_jobs import (
@@ -126,6 +126,20 @@ FROM ({INCIDENT_DAYS_SQL}) GROUP BY AreaCode, year(Date), month(Date)
 """
 
 
+def area_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per area code and hour of occurrence (null hour for invalid times)."""
+    return R.area_hour_counts(raw_incidents(spark, data_dir))
+
+
+AREA_HOUR_COUNTS_SQL = """
+SELECT AreaCode,
+       CAST(CASE WHEN TimeOccured BETWEEN 0 AND 2359 AND TimeOccured % 100 < 60 THEN TimeOccured // 100 END AS INTEGER)
+         AS hour,
+       count(*) AS incidents
+FROM crime_incidents GROUP BY ALL
+"""
+
+
 def weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per weekday of occurrence."""
     t = star(spark, data_dir)

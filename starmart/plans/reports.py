@@ -136,6 +136,18 @@ def area_month_counts(raw_with_day: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("incidents"))
 
 
+def occurrence_hour(time_of_day: str = "TimeOccured"):
+    """Hour 0 to 23 of a time written as hhmm; null when it is not a valid time."""
+    t = F.col(time_of_day)
+    valid = t.between(0, 2359) & (t % 100 < 60)
+    return F.when(valid, (t / 100).cast("int"))
+
+
+def area_hour_counts(raw: DataFrame) -> DataFrame:
+    """Incidents per area code and hour of occurrence, the series behind time-of-day charts."""
+    return raw.groupBy("AreaCode", occurrence_hour().alias("hour")).agg(F.count(F.lit(1)).alias("incidents"))
+
+
 def weekday_counts(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Incidents per weekday name of occurrence; null for facts without a day."""
     return count_through_lookups(fact, [(dim_date, "DateKey")], ["DayOfWeek"])
