@@ -99,26 +99,44 @@ def star_schema_etl(
     return exported_row_counts(outputs, folders).select("table_name", "n_rows")
 
 
-def write_star_and_reports(
+def write_star(
     spark: SparkSession,
     typed_raw: DataFrame,
     output_dir: str,
     fmt: str = "parquet",
     fact_buckets: int | None = None,
+    names: list[str] | None = None,
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
-    """Write the eight schema tables, then the five reports computed from them.
+    """Write the schema tables (all eight, or ``names``) under ``Schema/``.
 
-    Returns the thirteen outputs as read back from their folders, and each
-    output's relative folder.
+    Returns the tables as read back from their folders (the fact without its
+    bucket column) and each table's relative folder.
     """
-    tables = build_star(typed_raw)
+    tables = {name: df for name, df in build_star(typed_raw).items() if names is None or name in names}
     partitions = None
-    if fact_buckets:
+    if fact_buckets and "fact_cases" in tables:
         tables["fact_cases"] = tables["fact_cases"].withColumn(CASE_BUCKET, case_bucket(fact_buckets))
         partitions = {"fact_cases": [CASE_BUCKET]}
     folders = export_tables(tables, output_dir, fmt, partitions=partitions)
     stored = read_exported(spark, tables, folders, output_dir, fmt)
-    stored["fact_cases"] = stored["fact_cases"].drop(CASE_BUCKET)
+    if "fact_cases" in stored:
+        stored["fact_cases"] = stored["fact_cases"].drop(CASE_BUCKET)
+    return stored, folders
+
+
+def write_star_and_reports(
+    spark: SparkSession,
+    typed_raw: DataFrame,
+    output_dir: str,
+    fmt: str = "parquet",
+    fact_buckets: int | None = None,
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write the eight schema tables, then the five reports computed from them.
+
+    Returns the thirteen outputs as read back from their folders, and each
+    output's relative folder.
+    """
+    stored, folders = write_star(spark, typed_raw, output_dir, fmt, fact_buckets)
     reports = build_reports(stored["fact_cases"], stored)
     report_folders = export_tables(reports, output_dir, fmt)
     stored_reports = read_exported(spark, reports, report_folders, output_dir, fmt)
@@ -227,7 +245,10 @@ def apply_status_changes(
     nothing. Returns the updated fact rows as stored.
     """
     current = current_status(log)
-    stored = read_star(spark, star_dir)
+    stored = {
+        name: read_written_table(spark, schema_path(star_dir, name), "parquet").drop(CASE_BUCKET)
+        for name in ("fact_cases", "dim_status")
+    }
     latest = current.select("CaseID", F.col("CaseStatusCode").alias("_current"))
 
     def updated(fact: DataFrame, extra: list[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from starmart.operators.star import build_star
 from starmart.plans.common import INCIDENTS, delivery_lines, incidents
 from starmart.plans.etl import incremental_star_load as merge_delivery
 from starmart.plans.etl import star_schema_etl as build_and_store
-from starmart.plans.etl import write_star_and_reports
+from starmart.plans.etl import write_star, write_star_and_reports
 from starmart.plans.report_jobs import (
     CASE_PER_AREA_PREMIS_SQL,
     CASES_PER_YEAR_SQL,
@@ -155,12 +155,12 @@ def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star of the incident table, then merge the delivery files into it.
+    """Store the star of the incident table, then merge the delivery files into it.
 
     Returns (table_name, n_rows) of the eight stored tables after the merge.
     """
     star_dir = work_folder(spark, "incremental_star_load")
-    build_and_store(spark, table_path(data_dir, INCIDENTS), star_dir, publish=False)
+    write_star(spark, incidents(spark, data_dir), star_dir)
     rows, _ = parse_delivery(delivery_lines(spark, data_dir))
     return merge_delivery(spark, star_dir, rows.select(*DELIVERY_COLUMNS))
 

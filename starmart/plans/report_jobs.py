@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import INCIDENT_DAYS_SQL
 from starmart.plans import reports as R
-from starmart.plans.common import INCIDENTS, incidents, raw_incidents, star
-from starmart.plans.etl import refresh_reports, star_schema_etl
+from starmart.plans.common import incidents, raw_incidents, star
+from starmart.plans.etl import refresh_reports, write_star
 from starmart.plans.sql_reports import sql_reports as run_sql_reports
 from starmart.plans.star_jobs import (
     DIM_AREA_SQL,
@@ -25,7 +25,7 @@ from starmart.plans.star_jobs import (
     DIM_WEAPON_SQL,
     FACT_CASES_SQL,
 )
-from starmart.workspace import table_path, work_folder
+from starmart.workspace import work_folder
 
 
 def case_per_area_premis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +282,7 @@ def star_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     returned as (report, k1, k2, k3, incidents) with their own labels.
     """
     star_dir = work_folder(spark, "star_report_refresh")
-    star_schema_etl(spark, table_path(data_dir, INCIDENTS), star_dir, publish=False)
+    write_star(spark, incidents(spark, data_dir), star_dir)
     return refresh_reports(spark, star_dir)
 
 

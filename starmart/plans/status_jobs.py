@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import FACT_COLUMNS
 from starmart.operators import status as S
-from starmart.plans.common import INCIDENTS, raw_incidents, status_log
+from starmart.plans.common import incidents, raw_incidents, status_log
 from starmart.plans.etl import apply_status_changes as apply_changes
-from starmart.plans.etl import star_schema_etl
+from starmart.plans.etl import write_star
 from starmart.plans.star_jobs import FACT_CASES_SQL
-from starmart.workspace import table_path, work_folder
+from starmart.workspace import work_folder
 
 
 def current_case_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +98,12 @@ GROUP BY CaseID
 
 
 def apply_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star of a data folder, then upsert each case's current status into it.
+    """Store the fact and status dimension of a data folder, then upsert each case's current status.
 
     Returns the updated fact rows as stored.
     """
     star_dir = work_folder(spark, "apply_status_changes")
-    star_schema_etl(spark, table_path(data_dir, INCIDENTS), star_dir, publish=False)
+    write_star(spark, incidents(spark, data_dir), star_dir, names=["fact_cases", "dim_status"])
     return apply_changes(spark, star_dir, status_log(spark, data_dir))
 
 
