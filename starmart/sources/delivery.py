@@ -20,7 +20,7 @@ parsing runs inside generated code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,26 +205,52 @@ def line_audit(lines: DataFrame, schema: T.StructType = DELIVERY_SCHEMA) -> Data
     )
 
 
-def file_lines(files: DataFrame, text: str = "value", name: str = "file_name") -> DataFrame:
-    """Lines of whole files given as (file_name, text): (file_name, line_no, line).
+# Text source options for delivery files: lines end at a newline only, so a
+# carriage return before it stays part of the line, as in the lines table.
+TEXT_LINE_OPTIONS = {"lineSep": "\n"}
 
-    The text is split on newlines; a final newline ends the last line and
-    does not start another. Used for files read with ``wholetext``.
+# Per-split offsets are broadcast while a read has at most this many splits.
+SPLIT_BROADCAST_ROWS = 1_000_000
+
+
+def tag_file_lines(text_rows: DataFrame) -> DataFrame:
+    """Lines read by the text source, tagged with their file and split."""
+    return text_rows.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
+
+
+def number_file_lines(tagged: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) for lines tagged by :func:`tag_file_lines`.
+
+    A large file is read as several splits by several tasks. A split's lines
+    are contiguous in its task, so a line's number is the lines of the
+    file's earlier splits plus its place in its own split. Only one row per
+    split is aggregated and joined back; no file is ever held by one task.
+    The row id is taken right over the scan, so it follows the reading order
+    within each split.
     """
-    body = F.regexp_replace(F.col(text), "\n$", "")
-    return files.select(
-        F.col(name).alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+    saved = cut_lineage(tagged.withColumn("_id", F.monotonically_increasing_id()))
+    splits = saved.groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_id").alias("_first")
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    joined = saved.join(sized_broadcast(offsets, SPLIT_BROADCAST_ROWS), on=["_path", "_block"])
+    line_no = F.col("_offset") + (F.col("_id") - F.col("_first")) + 1
+    return joined.select("file_name", line_no.cast("long").alias("line_no"), "line")
 
 
 def read_delivery_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     """(typed rows, quarantine) of the delivery files in a folder.
 
-    Each file is read whole (one task per file, so files are expected to be
-    of bounded size), split into numbered lines and parsed like delivery
-    lines.
+    Files are read line by line in splits, numbered per file and parsed
+    like delivery lines.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
-    )
-    return parse_delivery(file_lines(files))
+    text_rows = spark.read.options(**TEXT_LINE_OPTIONS).text(path)
+    return parse_delivery(number_file_lines(tag_file_lines(text_rows)))

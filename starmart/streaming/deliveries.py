@@ -1,36 +1,41 @@
 """Ingest incident delivery files as they land in a folder.
 
-Each new file is read once, whole, split into lines and parsed exactly like
-the batch ingest (``starmart.sources.delivery``). The file source records
-the files of every batch in the checkpoint, so a restarted job neither
-skips nor repeats a file, and each batch's rows and quarantine are written
-to their own ``batch_id`` folders with overwrite, so a replayed batch
-replaces its earlier attempt. A file passes through one task, so delivery
-files are expected to stay of bounded size.
+Each new file is read once, line by line in splits, numbered per file and
+parsed exactly like the batch ingest (``starmart.sources.delivery``). The
+file source records the files of every batch in the checkpoint, so a
+restarted job neither skips nor repeats a file, and each batch's rows and
+quarantine are written to their own ``batch_id`` folders with overwrite, so
+a replayed batch replaces its earlier attempt.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.sources.delivery import DELIVERY_ROWS_SCHEMA, QUARANTINE_SCHEMA, file_lines, parse_delivery
+from starmart.sources.delivery import (
+    DELIVERY_ROWS_SCHEMA,
+    QUARANTINE_SCHEMA,
+    TEXT_LINE_OPTIONS,
+    number_file_lines,
+    parse_delivery,
+    tag_file_lines,
+)
 from starmart.streaming.sinks import read_batches, run_until_caught_up
 
 
 def delivery_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """(file_name, value) of each file landing in a folder, read whole."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    """Lines of the files landing in a folder, tagged with their file and split."""
+    reader = spark.readStream.format("text").options(**TEXT_LINE_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), "value")
+    return tag_file_lines(reader.load(landing))
 
 
 def _parse_batch(output: str):
-    def parse(files: DataFrame, batch_id: int) -> None:
-        rows, quarantine = parse_delivery(file_lines(files))
+    def parse(tagged: DataFrame, batch_id: int) -> None:
+        # A micro-batch holds whole files, so lines are numbered within it.
+        rows, quarantine = parse_delivery(number_file_lines(tagged))
         rows.write.mode("overwrite").parquet(f"{output}/rows/batch_id={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{output}/quarantine/batch_id={batch_id}")
 

@@ -124,3 +124,23 @@ def test_files_on_storage_parse_like_lines(spark):
     want_rows, want_bad = brute_force({"x": FILE_A})
     assert sorted(tuple(r)[2:] for r in rows.collect()) == sorted(want_rows.values())
     assert sorted(r.line_no for r in quarantine.collect()) == sorted(no for _, no in want_bad)
+
+
+def test_line_numbers_across_splits_of_one_file(spark):
+    from starmart.sources.delivery import TEXT_LINE_OPTIONS, number_file_lines, tag_file_lines
+    from starmart.workspace import work_folder
+
+    folder = work_folder(spark, "split_lines")
+    # Made-up file of 20,000 short lines, some empty, some ending in a carriage return.
+    lines = [f"{i};{'x' * (i % 37)}" + ("\r" if i % 5 == 0 else "") if i % 97 else "" for i in range(20000)]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{folder}/f")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        text = spark.read.options(**TEXT_LINE_OPTIONS).text(f"{folder}/f")
+        assert text.rdd.getNumPartitions() > 5
+        got = sorted((r.line_no, r.line) for r in number_file_lines(tag_file_lines(text)).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
