@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from conftest import duck_for
 from helpers import assert_same_rows
 from starmart.plans import ingest_jobs, profile_jobs, report_jobs, star_jobs, status_jobs
 
@@ -30,3 +33,17 @@ def test_every_job_module_has_cases():
 @pytest.mark.parametrize("module,job,sql", CASES)
 def test_job_matches_sql(spark, sf001, duck001, module, job, sql):
     assert_same_rows(getattr(module, job)(spark, sf001), duck001, sql)
+
+
+@pytest.fixture(scope="module")
+def odd_data(data_root):
+    folder = f"{data_root}/odd"
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows data set next to the scale folders")
+    return folder, duck_for(folder)
+
+
+@pytest.mark.parametrize("module,job,sql", CASES)
+def test_job_matches_sql_on_odd_rows(spark, odd_data, module, job, sql):
+    folder, con = odd_data
+    assert_same_rows(getattr(module, job)(spark, folder), con, sql)
