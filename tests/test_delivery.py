@@ -144,3 +144,40 @@ def test_line_numbers_across_splits_of_one_file(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_random_lines_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up field values for the test, including separators, quotes and spaces.
+    text_pieces = ["a", "B c", ";", '"', " ", "x;y", 'say "hi"', "Ünïcode", ""]
+    good = {"int": ["12", "-3", "0412", "", "7"], "bigint": ["12", "0412", "", "900000000001"], "double": ["7.5", "-0.25", "12", ""]}
+    bad = ["NA", "38,7", "99999999999", "1e3", "7.5", " 1", "+2"]
+
+    def field(name):
+        kind = DELIVERY_SCHEMA[name].dataType.simpleString()
+        if kind == "string":
+            value = "".join(rnd.choice(text_pieces) for _ in range(rnd.randint(0, 3)))
+        else:
+            value = rnd.choice(good[kind]) if rnd.random() < 0.95 else rnd.choice(bad)
+        if ";" in value or '"' in value:
+            value = '"' + value.replace('"', '""') + '"'
+        return value
+
+    header = ";".join(DELIVERY_COLUMNS)
+    lines = [header]
+    for _ in range(400):
+        fields = [field(c) for c in DELIVERY_COLUMNS]
+        cut = rnd.random()
+        if cut < 0.05:
+            fields = fields[:-1]
+        elif cut < 0.08:
+            fields = fields + ["extra"]
+        lines.append(";".join(fields) + ("\r" if rnd.random() < 0.2 else ""))
+    df = spark.createDataFrame([("r.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no long, line string")
+    rows, quarantine = parse_delivery(df)
+    want_rows, want_bad = brute_force({"r.csv": lines})
+    assert {(r.file_name, r.line_no): tuple(r)[2:] for r in rows.collect()} == want_rows
+    assert {(r.file_name, r.line_no) for r in quarantine.collect()} == want_bad
+    assert want_rows and want_bad
