@@ -24,7 +24,7 @@ from starmart.functions.dates import with_incident_day
 from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, SCHEMA_TABLES, STAR_SCHEMAS
 from starmart.operators.star import build_calendar, build_dimension, build_fact, build_star
 from starmart.operators.status import current_status
-from starmart.plans.reports import build_reports, stack_reports
+from starmart.plans.reports import build_reports, stack_reports, with_display_headers
 from starmart.sources.export import export_tables, exported_row_counts, read_exported, run_together
 from starmart.sources.files import read_raw_csv, read_written_table, write_table
 from starmart.sources.views import publish_views
@@ -82,6 +82,7 @@ def star_schema_etl(
     fmt: str = "parquet",
     publish: bool = True,
     fact_buckets: int | None = None,
+    display_headers: bool = False,
 ) -> DataFrame:
     """Raw incidents to a stored star of eight tables and five reports.
 
@@ -90,10 +91,11 @@ def star_schema_etl(
     earlier outputs, so a restarted run leaves the same thirteen outputs),
     publishes every output as a session and a global view, and returns
     (table_name, n_rows) as written. With ``fact_buckets`` the fact is
-    stored in that many case buckets.
+    stored in that many case buckets; with ``display_headers`` the reports
+    are written under their Greek display headers.
     """
     typed = with_incident_day(read_raw(spark, input_path, input_format))
-    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt, fact_buckets)
+    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt, fact_buckets, display_headers)
     if publish:
         publish_views(outputs)
     return exported_row_counts(outputs, folders).select("table_name", "n_rows")
@@ -130,6 +132,7 @@ def write_star_and_reports(
     output_dir: str,
     fmt: str = "parquet",
     fact_buckets: int | None = None,
+    display_headers: bool = False,
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Write the eight schema tables, then the five reports computed from them.
 
@@ -138,6 +141,8 @@ def write_star_and_reports(
     """
     stored, folders = write_star(spark, typed_raw, output_dir, fmt, fact_buckets)
     reports = build_reports(stored["fact_cases"], stored)
+    if display_headers:
+        reports = {name: with_display_headers(df) for name, df in reports.items()}
     report_folders = export_tables(reports, output_dir, fmt)
     stored_reports = read_exported(spark, reports, report_folders, output_dir, fmt)
     return {**stored, **stored_reports}, {**folders, **report_folders}

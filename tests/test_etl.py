@@ -33,6 +33,10 @@ def test_csv_outputs_round_trip(spark, sf0001):
     first = counts(star_schema_etl(spark, table_path(sf0001, "crime_incidents"), out, fmt="csv", publish=False))
     assert first["fact_cases"] == spark.read.option("header", True).csv(f"{out}/Schema/fact_cases").count()
     assert len(spark.read.text(f"{out}/Reports/top10_crimes").inputFiles()) == 1
+    headed = work_folder(spark, "test_etl_headers")
+    star_schema_etl(spark, table_path(sf0001, "crime_incidents"), headed, fmt="csv", publish=False, display_headers=True)
+    header = spark.read.text(f"{headed}/Reports/case_per_area_premis").first()[0]
+    assert header == "Area,Τύπος,Αριθμός_Περιστατικών"
     refreshed = refresh_reports(spark, out, fmt="csv")
     assert refreshed.where("report = 'top10_crimes'").count() == first["top10_crimes"]
 
