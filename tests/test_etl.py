@@ -94,3 +94,17 @@ def test_bucket_count_must_match(spark, sf0001):
     star_schema_etl(spark, table_path(sf0001, "crime_incidents"), star, publish=False, fact_buckets=16)
     with pytest.raises(ValueError, match="bucket count"):
         apply_status_changes(spark, star, status_log(spark, sf0001), fact_buckets=4)
+
+
+def test_csv_sink_replaces_content_and_keeps_order(spark):
+    from starmart.sources.files import read_csv_table, write_csv
+
+    folder = f"{work_folder(spark, 'csv_sink')}/t"
+    first = spark.createDataFrame([(i, f"v{i}") for i in range(50)], "k int, v string")
+    write_csv(first, folder, single_file=True)
+    # Made-up rows with a comma, a quote, edge spaces and an empty text.
+    second = spark.createDataFrame([(3, 'a, "b"'), (1, "  padded  "), (2, "")], "k int, v string").orderBy("k")
+    write_csv(second, folder, single_file=True)
+    back = read_csv_table(spark, folder, second.schema)
+    assert [tuple(r) for r in back.collect()] == [(1, "padded"), (2, None), (3, 'a, "b"')]
+    assert len([f for f in back.inputFiles() if "part-" in f]) == 1
