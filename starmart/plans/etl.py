@@ -17,6 +17,8 @@ and rewrites only the buckets its cases fall in, instead of the whole fact.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,9 @@ def stored_fact_buckets(spark: SparkSession, star_dir: str, fact_buckets: int) -
     stored = spark.read.parquet(schema_path(star_dir, "fact_cases"))
     if CASE_BUCKET not in stored.columns:
         return False
-    # Answered from the folder names alone (a partition column).
-    highest = stored.agg(F.max(CASE_BUCKET)).collect()[0][0]
+    # Bucket values come from the folder names of the file listing, not from rows.
+    buckets = {int(m.group(1)) for f in stored.inputFiles() if (m := re.search(rf"/{CASE_BUCKET}=(\d+)/", f))}
+    highest = max(buckets, default=None)
     if highest is not None and highest >= fact_buckets:
         raise ValueError(f"The stored fact has bucket {highest}; pass the bucket count it was written with")
     return True
