@@ -209,8 +209,9 @@ def line_audit(lines: DataFrame, schema: T.StructType = DELIVERY_SCHEMA) -> Data
 # carriage return before it stays part of the line, as in the lines table.
 TEXT_LINE_OPTIONS = {"lineSep": "\n"}
 
-# Per-split offsets are broadcast while a read has at most this many splits.
-SPLIT_BROADCAST_ROWS = 1_000_000
+# Per-split offsets (a file path and three numbers each, about 130 bytes) are
+# broadcast while a read has at most this many splits; above, a shuffle join.
+SPLIT_BROADCAST_ROWS = 100_000
 
 
 def tag_file_lines(text_rows: DataFrame) -> DataFrame:
