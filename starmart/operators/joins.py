@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,3 +43,10 @@ def sized_broadcast(
     rows, size = saved.agg(F.count(F.lit(1)), F.sum(_row_bytes(saved))).first()
     small = rows <= max_rows and (size or 0) <= max_bytes
     return F.broadcast(saved) if small else saved
+
+
+def sized_broadcasts(dims: dict[str, DataFrame], workers: int = 4) -> dict[str, DataFrame]:
+    """:func:`sized_broadcast` for several lookup tables, measured side by side."""
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = {name: pool.submit(sized_broadcast, df) for name, df in dims.items()}
+        return {name: future.result() for name, future in futures.items()}

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import sized_broadcast
+from starmart.operators.joins import sized_broadcasts
 from starmart.sources.views import publish_views
 
 AREA_PREMIS_REPORT = """
@@ -81,7 +81,8 @@ def sql_reports(spark: SparkSession, star_tables: dict[str, DataFrame]) -> DataF
     joins never shuffle the fact. Returns (report, k1, k2, k3, incidents)
     with the keys as text.
     """
-    views = {name: sized_broadcast(df) if name.startswith("dim_") else df for name, df in star_tables.items()}
+    dims = sized_broadcasts({name: df for name, df in star_tables.items() if name.startswith("dim_")})
+    views = {name: dims.get(name, df) for name, df in star_tables.items()}
     publish_views(views, session_scope=True, global_scope=False)
     parts = [
         run_sql_report(spark, name).select(F.lit(name).alias("report"), "k1", "k2", "k3", "incidents")
