@@ -16,7 +16,7 @@ from starmart.functions.text import label_nulls as null_label
 from starmart.model import DIMENSION_BY_NAME, FACT_COLUMNS, RAW_COLUMNS
 from starmart.operators.aggregates import count_by as grouped_count
 from starmart.operators.aggregates import rollup_count as rolled_count
-from starmart.operators.joins import sized_broadcast
+from starmart.operators.joins import sized_broadcast, sized_broadcasts
 from starmart.operators.ordering import preview_rows as first_rows
 from starmart.operators.ordering import sort_keys, top_k as largest, with_global_position
 from starmart.operators.star import build_dimension, distinct_rows as unique_rows
@@ -114,8 +114,9 @@ FROM ({FACT_CASES_SQL}) f LEFT JOIN ({DIM_CRIME_SQL}) d ON f.CrimeCode = d.Crime
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with its area and premise labels, unmatched facts kept."""
     tables = star(spark, data_dir)
-    joined = attach_dimension(tables["fact_cases"], sized_broadcast(tables["dim_area"]), "AreaCode")
-    joined = attach_dimension(joined, sized_broadcast(tables["dim_premis"]), "PremisCode")
+    dims = sized_broadcasts({name: tables[name] for name in ("dim_area", "dim_premis")})
+    joined = attach_dimension(tables["fact_cases"], dims["dim_area"], "AreaCode")
+    joined = attach_dimension(joined, dims["dim_premis"], "PremisCode")
     return joined.select("CaseID", "AreaCode", "Area", "PremisCode", "PremisDescription")
 
 
