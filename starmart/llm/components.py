@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import saved
-
 
 def _closest(links: DataFrame) -> DataFrame:
     """Each node's smallest neighbour or itself, beside all its neighbours."""
@@ -14,22 +14,23 @@ def _closest(links: DataFrame) -> DataFrame:
     return links.join(low.select("a", F.least("a", "low").alias("low")), "a")
 
 
-def connected_components(links: DataFrame, job: str) -> DataFrame:
+def connected_components(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) for every node in ``links`` (a, b); a component is named by its smallest node.
 
     Each round hangs a node's larger neighbours, then its smaller ones, on the
     smallest of them, which at least halves long chains. A hot node's links are
     combined before the shuffle and split by adaptive joins. Nodes without a
     link to another node do not appear. Links with a null end are ignored.
+    ``save`` stores the links after each round.
     """
-    links = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), job)
+    links = save(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _closest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
         near = _closest(large)
         small = near.select("a", F.col("low").alias("b")).union(near.select(F.col("b").alias("a"), F.col("low").alias("b")))
-        links = saved(small.where("a <> b").distinct(), job)
+        links = save(small.where("a <> b").distinct())
         mark = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == before:
             break

@@ -9,10 +9,12 @@ are of similar length, and have enough tokens left behind the shared one
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.storage import broadcast_if_small, documents, saved
+from starmart.llm.storage import broadcast_if_small, documents, saved, scratch
 
 SHINGLE_WORDS = 5
 #: Tokens are counted in this many buckets to order them by rarity; any common order keeps the join exact.
@@ -27,7 +29,8 @@ def _line_tokens(docs: DataFrame) -> DataFrame:
     lines = docs.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    words = lines.withColumn("w", F.array_remove(F.split(F.lower("line"), "[ \\t\\x0B\\f\\r]+"), "")).where(F.size("w") >= SHINGLE_WORDS)
+    split = F.array_remove(F.split(F.lower("line"), "[ \\t\\x0B\\f\\r]+"), "")
+    words = lines.withColumn("w", F.transform(split, lambda word: F.hash(word))).where(F.size("w") >= SHINGLE_WORDS)
     w = F.col("w")
     shingles = F.transform(
         F.slice(w, 1, F.size(w) - (SHINGLE_WORDS - 1)),
@@ -55,8 +58,18 @@ def _overlap_needed(a: Column, b: Column, percent: int) -> Column:
     return percent * (a + b)
 
 
+def _possible(pairs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members x and y of one token that x follows and whose lengths and places leave room for enough overlap."""
+    reach = F.least("x.i", "y.i") + F.least(F.col("x.n") - F.col("x.i"), F.col("y.n") - F.col("y.i"))
+    return pairs.where(
+        (F.col("y.place") < F.col("x.place"))
+        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        & ((100 + percent) * reach >= _overlap_needed(F.col("x.n"), F.col("y.n"), percent))
+    ).select(F.col("x.same").alias("later"), F.col("y.same").alias("earlier")).distinct()
+
+
 def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Pairs (later, earlier) whose whole token sets are similar enough."""
+    """Lines of (later, earlier) pairs whose whole token sets are similar enough."""
     a = tokens.select(F.col("same").alias("later"), F.col("tokens").alias("t1"))
     b = tokens.select(F.col("same").alias("earlier"), F.col("tokens").alias("t2"))
     overlap = F.size(F.array_intersect("t1", "t2"))
@@ -64,56 +77,53 @@ def _verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
         pairs.join(a, "later")
         .join(b, "earlier")
         .where((100 + percent) * overlap >= _overlap_needed(F.size("t1"), F.size("t2"), percent))
-        .select("later")
+        .select(F.col("later").alias("same"))
         .distinct()
     )
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(doc_id, version, line_no) of each line that an earlier line is similar to.
+    """(doc_id, version, cut): numbers of each text's lines that an earlier line is similar to.
 
     Lines are ordered by doc_id, version and line number and judged on the
     input, not on what is left of it.
     """
-    lines = saved(_line_tokens(docs), "line_dedup")
-    first = lines.groupBy("same").agg(F.min(F.struct("doc_id", "version", "line_no")).alias("place"))
-    first = saved(first, "line_dedup")
-
-    rarity = _rarity(lines)
-    by_rarity = F.sort_array(
-        F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(RARITY_BUCKETS))).cast("long"), 32) + t)
-    )
-    n = F.size("tokens")
-    prefix = F.slice(by_rarity, F.lit(1), _prefix_length(n, percent)).cast("array<long>")
-    prefixes = saved(lines.select("same", n.alias("n"), prefix.alias("prefix")), "line_dedup")
-    places = prefixes.select("same", "n", F.posexplode("prefix").alias("i", "token"))
-    shared = saved(
-        places.groupBy("token").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high").select("token"),
-        "line_dedup",
-    )
-    members = places.join(broadcast_if_small(shared, F.lit(16)), "token").distinct()
-    members = saved(members.join(first, "same"), "line_dedup")
-    wanted = members.select("same").distinct()
-    tokens = lines.join(broadcast_if_small(saved(wanted, "line_dedup"), F.lit(16)), "same").select("same", "tokens")
-    tokens = saved(tokens.groupBy("same").agg(F.first("tokens").alias("tokens")), "line_dedup")
-
-    # Most repeats are similar to the earliest line that shares a token; only the others meet all earlier lines.
-    earliest = members.groupBy("token").agg(F.min(F.struct("place", "same")).alias("e"))
-    stars = members.join(earliest, "token").where(F.col("same") != F.col("e.same"))
-    found = saved(_verified(stars.select(F.col("same").alias("later"), F.col("e.same").alias("earlier")).distinct(), tokens, percent), "line_dedup")
-    left = members.join(found.withColumnRenamed("later", "same"), "same", "left_anti").alias("x")
-    right = members.alias("y")
-    reach = F.least("x.i", "y.i") + F.least(F.col("x.n") - F.col("x.i"), F.col("y.n") - F.col("y.i"))
-    pairs = left.join(right, F.col("x.token") == F.col("y.token")).where(
-        (F.col("y.place") < F.col("x.place"))
-        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & ((100 + percent) * reach >= _overlap_needed(F.col("x.n"), F.col("y.n"), percent))
-    )
-    rest = _verified(pairs.select(F.col("x.same").alias("later"), F.col("y.same").alias("earlier")).distinct(), tokens, percent)
-    similar = found.union(rest).select(F.col("later").alias("same"), F.lit(True).alias("similar"))
-    judged = lines.select("doc_id", "version", "line_no", "same").join(first, "same").join(similar, "same", "left")
-    later = F.col("place") < F.struct("doc_id", "version", "line_no")
-    return judged.where(later | F.col("similar")).select("doc_id", "version", "line_no")
+    with scratch(docs.sparkSession, "line_dedup") as save:
+        lines = save(_line_tokens(docs))
+        place = F.struct("doc_id", "version", "line_no")
+        first = save(lines.groupBy("same").agg(F.min(place).alias("place")))
+
+        rarity = _rarity(lines)
+        by_rarity = F.sort_array(
+            F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(RARITY_BUCKETS))).cast("long"), 32) + t)
+        )
+        n = F.size("tokens")
+        prefixes = save(lines.select("same", n.alias("n"), F.slice(by_rarity, F.lit(1), _prefix_length(n, percent)).alias("prefix")))
+        members = prefixes.select("same", "n", F.posexplode("prefix").alias("i", "token"))
+        shared = members.groupBy("token").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high")
+        members = members.join(broadcast_if_small(save(shared.select("token")), F.lit(16)), "token").distinct()
+        members = save(members.join(first, "same"))
+
+        # Most repeats are similar to the earliest line that shares a token; only the others meet all earlier lines.
+        earliest = members.groupBy("token").agg(F.min(F.struct("place", "same", "n", "i")).alias("y")).select("token", "y.*")
+        stars = save(_possible(members.alias("x").join(earliest.alias("y"), "token"), percent))
+        ends = save(stars.select("later").union(stars.select("earlier")).distinct().withColumnRenamed("later", "same"))
+        found = save(_verified(stars, _tokens_of(lines, first, ends, save), percent))
+        left = members.join(broadcast_if_small(found, F.lit(16)), "same", "left_anti")
+        pairs = save(_possible(left.alias("x").join(members.alias("y"), "token"), percent).join(stars, ["later", "earlier"], "left_anti"))
+        ends = save(pairs.select("later").union(pairs.select("earlier")).distinct().withColumnRenamed("later", "same"))
+        found = found.union(_verified(pairs, _tokens_of(lines, first, ends, save), percent)).withColumn("similar", F.lit(True))
+
+        judged = lines.select("doc_id", "version", "line_no", "same").join(first, "same").join(found, "same", "left")
+        later = judged.where((F.col("place") < place) | F.col("similar"))
+        return saved(later.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("cut")), "line_dedup")
+
+
+def _tokens_of(lines: DataFrame, first: DataFrame, wanted: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(same, tokens) of the first line of each wanted token set."""
+    wanted = broadcast_if_small(save(first.join(wanted, "same").select("same", "place.*")), F.lit(40))
+    keys = ["same", "doc_id", "version", "line_no"]
+    return lines.join(wanted, keys, "left_semi").dropDuplicates(["same"]).select("same", "tokens")
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -125,9 +135,8 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Other columns stay, except earlier n_lines and n_removed, which are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    cut = repeated_lines(docs.select("doc_id", "text"), percent).distinct()
-    cut = cut.groupBy("doc_id", "version").agg(F.collect_list("line_no").alias("_cut"))
-    cut = saved(cut.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), "_cut"), "line_dedup")
+    cut = repeated_lines(docs.select("doc_id", "text"), percent)
+    cut = cut.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("cut").alias("_cut"))
     joined = docs.join(
         broadcast_if_small(cut, 32 + 4 * F.size("_cut")),
         (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import words as W
-from starmart.llm.storage import documents, saved
+from starmart.llm.storage import documents, saved, scratch
 
 RUN_WORDS = 20
 
@@ -137,25 +137,25 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    outline = saved(docs.mapInArrow(_outline(length), "doc_id long, n_words long, same long, anchors array<long>"), "passages")
-    # Later copies of a whole text go entirely; only the first one takes part in the search.
-    long = outline.where((F.col("n_words") >= length) & F.col("doc_id").isNotNull())
-    first = long.groupBy("same").agg(F.min("doc_id").alias("first_id"))
-    owners = long.join(first, "same")
-    anchors = owners.where("doc_id = first_id").select("doc_id", "same", F.explode("anchors").alias("anchor"))
-    shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    seeds = anchors.join(shared, "anchor").groupBy("doc_id", "same").agg(F.collect_set("anchor").alias("seeds"))
-    windows = saved(
-        docs.join(seeds, "doc_id").select("doc_id", "same", "seeds", "text").mapInArrow(
-            _windows(length), "anchor long, window long, doc_id long, same long, start int"
-        ),
-        "passages",
-    )
-    origin = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    again = windows.join(origin, ["anchor", "window"]).where("doc_id > low")
-    starts = again.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    copies = owners.where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).distinct()
-    marks = copies.join(starts, "doc_id", "full")
+    with scratch(docs.sparkSession, "passages") as save:
+        outline = save(docs.mapInArrow(_outline(length), "doc_id long, n_words long, same long, anchors array<long>"))
+        # Later copies of a whole text go entirely; only the first one takes part in the search.
+        long = outline.where((F.col("n_words") >= length) & F.col("doc_id").isNotNull())
+        first = long.groupBy("same").agg(F.min("doc_id").alias("first_id"))
+        owners = long.join(first, "same")
+        anchors = owners.where("doc_id = first_id").select("doc_id", "same", F.explode("anchors").alias("anchor"))
+        shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+        seeds = anchors.join(shared, "anchor").groupBy("doc_id", "same").agg(F.collect_set("anchor").alias("seeds"))
+        windows = save(
+            docs.join(seeds, "doc_id").select("doc_id", "same", "seeds", "text").mapInArrow(
+                _windows(length), "anchor long, window long, doc_id long, same long, start int"
+            )
+        )
+        origin = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        again = windows.join(origin, ["anchor", "window"]).where("doc_id > low")
+        starts = again.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+        copies = owners.where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).distinct()
+        marks = saved(copies.join(starts, "doc_id", "full"), "passages")
     return docs.join(marks, "doc_id", "left").select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "starts").mapInArrow(
         _cut(length), "doc_id long, n_words long, kept string, repeats array<struct<first_word:long,n_words:long>>"
     )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import words as W
 from starmart.llm.components import connected_components
-from starmart.llm.storage import documents, saved
+from starmart.llm.storage import broadcast_if_small, documents, saved, scratch
 
 MISS = 1e-9
 #: Deviations of the agreement over all orders that a linked pair may fall below the threshold.
@@ -103,7 +103,7 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     return run
 
 
-def _spread(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
     """A spanning forest of the rows 0..n-1, where near(i, others) tells which others link to i.
 
     Rows already reached are never compared again, so a dense group costs about
@@ -129,7 +129,7 @@ def _agreeing(payloads: list[bytes], floor: float) -> Iterator[tuple[int, int]]:
             hit[k : k + 50_000] = (marks[others[k : k + 50_000]] == marks[i]).mean(axis=1) >= floor
         return hit
 
-    return _spread(len(payloads), near)
+    return spanning_links(len(payloads), near)
 
 
 def _similar(payloads: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
@@ -148,10 +148,10 @@ def _similar(payloads: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
         shared = np.bincount(posting[where], minlength=len(sets))[others]
         return 100 * shared >= percent * (sizes[i] + sizes[others] - shared)
 
-    return _spread(len(sets), near)
+    return spanning_links(len(sets), near)
 
 
-def _links(rows: DataFrame, compare: Callable[[list[bytes]], Iterator[tuple[int, int]]], block_bytes: int) -> DataFrame:
+def linked_rows(rows: DataFrame, compare: Callable[[list[bytes]], Iterator[tuple[int, int]]], block_bytes: int) -> DataFrame:
     """Links (a, b) between rows (part, id, payload) of equal part that keep each part connected as all its similar pairs would.
 
     A part above ``block_bytes`` is cut into blocks by id, and every pair of
@@ -202,29 +202,33 @@ def similar_documents(
     """
     orders = Orders(percent / 100)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = saved(
-        docs.mapInArrow(_sketches(shingle_words, orders), "doc_id long, n_shingles long, same binary, marks binary, keys array<long>"),
-        "similar_documents",
-    )
-    # Documents with equal shingle sets are one class, which its smallest doc_id stands for.
-    named = sketches.where("same is not null and doc_id is not null")
-    classes = saved(named.groupBy("same").agg(F.min(F.struct("doc_id", "marks", "keys")).alias("r")).select("same", "r.*"), "similar_documents")
-    keys = classes.select(F.explode("keys").alias("part"), F.col("doc_id").alias("id"))
-    shared = keys.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("part")
-    marked = keys.join(shared, "part").join(classes.select(F.col("doc_id").alias("id"), F.col("marks").alias("payload")), "id")
-    likely = _links(marked, lambda p: _agreeing(p, orders.floor), block_bytes)
-    groups = connected_components(likely, "similar_documents")
-
-    texts = docs.join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id")
-    sets = saved(texts.select("part", "doc_id", "text").mapInArrow(_sets(shingle_words), "part long, id long, payload binary"), "similar_documents")
-    links = _links(sets, lambda p: _similar(p, percent), block_bytes)
-    same = named.join(classes.select("same", F.col("doc_id").alias("b")), "same").select(F.col("doc_id").alias("a"), "b").where("a <> b")
-    found = connected_components(links.union(same), "similar_documents")
-    return (
-        sketches.select("doc_id", "n_shingles")
-        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-    )
+    with scratch(docs.sparkSession, "similar_documents") as save:
+        sketches = save(
+            docs.mapInArrow(_sketches(shingle_words, orders), "doc_id long, n_shingles long, same binary, marks binary, keys array<long>")
+        )
+        # Documents with equal shingle sets are one class, which its smallest doc_id stands for.
+        named = sketches.where("same is not null and doc_id is not null")
+        firsts = named.groupBy("same").agg(F.min("doc_id").alias("first"))
+        classes = save(firsts)
+        single = named.join(classes, (named["same"] == classes["same"]) & (F.col("doc_id") == F.col("first")), "left_semi")
+        single = save(single.select("doc_id", "marks", "keys"))
+        keys = single.select(F.explode("keys").alias("part"), F.col("doc_id").alias("id"))
+        shared = keys.groupBy("part").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("part")
+        marked = keys.join(shared, "part").join(single.select(F.col("doc_id").alias("id"), F.col("marks").alias("payload")), "id")
+        likely = linked_rows(marked, lambda p: _agreeing(p, orders.floor), block_bytes)
+        groups = save(connected_components(likely, save).select(F.col("node").alias("doc_id"), F.col("component").alias("part")))
+
+        texts = docs.join(broadcast_if_small(groups, F.lit(24)), "doc_id")
+        sets = save(texts.select("part", "doc_id", "text").mapInArrow(_sets(shingle_words), "part long, id long, payload binary"))
+        links = linked_rows(sets, lambda p: _similar(p, percent), block_bytes)
+        same = named.join(classes, "same").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).where("a <> b")
+        found = connected_components(links.union(same), save)
+        return saved(
+            sketches.select("doc_id", "n_shingles")
+            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")),
+            "similar_documents",
+        )
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
