@@ -44,7 +44,6 @@ def main(argv: list[str] | None = None) -> None:
     etl.add_argument("--output", required=True, help="folder for Schema/ and Reports/")
     etl.add_argument("--input-format", choices=["parquet", "csv"], default="parquet")
     etl.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-    etl.add_argument("--fact-buckets", type=int, default=None, help="store the fact in this many case buckets")
     etl.add_argument("--display-headers", action="store_true", help="write reports under their Greek display headers")
 
     refresh = commands.add_parser("refresh", help="rebuild the reports of a stored star")
@@ -72,7 +71,6 @@ def main(argv: list[str] | None = None) -> None:
                 args.output,
                 args.input_format,
                 args.format,
-                fact_buckets=args.fact_buckets,
                 display_headers=args.display_headers,
             )
             counts.show(truncate=False)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # An ISO day: year-month-day with one- or two-digit month and day, optionally
 # followed by a space or 'T' and anything (a time part, which is dropped).
 # Group 1 is the day part, read with ISO_DAY_FORMAT.
-ISO_DAY_REGEX = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?$"
+ISO_DAY_REGEX = r"(?s)^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T].*)?\z"
 ISO_DAY_FORMAT = "yyyy-M-d"
 
 # How report days are written in the raw table, such as 03/14/2021 12:00:00 AM.

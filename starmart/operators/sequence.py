@@ -5,7 +5,7 @@ hot group (a case with a third of all changes, say) becomes one huge task.
 The largest group is measured first (a partial aggregate, cheap). Under a
 row limit the plain window runs. Above it the rows are sorted globally by
 (group, order): range partitioning splits the hot group over several tasks.
-Each task numbers its rows per group and notes each row's previous value;
+A window per group and task numbers the rows and notes each row's previous value;
 only a group that crosses a task boundary needs a correction, and that comes
 from one summary row per task (the count and last value of its last group),
 which is broadcast back.
@@ -13,53 +13,11 @@ which is broadcast back.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.workspace import cut_lineage
 
-# Task code of this module travels by value, so executors need only pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _number_partition(group: str, values: list[str]):
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        start, last_key, last_seq, last_values, has_last = 0, None, 0, [], False
-        for batch in batches:
-            if batch.empty:
-                continue
-            keys = batch[group]
-            before = keys.shift()
-            new_group = ~(keys.eq(before) | (keys.isna() & before.isna()))
-            new_group.iloc[0] = True
-            local = new_group.cumsum()
-            seq = batch.groupby(local.values).cumcount().to_numpy() + 1
-            prev = [batch[v].astype(object).shift().where(~new_group, None) for v in values]
-            if has_last:
-                first_key = keys.iloc[0]
-                same = (pd.isna(first_key) and pd.isna(last_key)) or (first_key == last_key)
-                if same:
-                    cont = (local == 1).to_numpy()
-                    seq[cont] += last_seq
-                    for column, carried in zip(prev, last_values):
-                        column.iloc[0] = carried
-            extra = {f"_prev{i}": column.values for i, column in enumerate(prev)}
-            out = batch.assign(_part=part, _idx=range(start, start + len(batch)), _seq=seq, **extra)
-            start += len(batch)
-            last_key, last_seq, has_last = keys.iloc[-1], int(seq[-1]), True
-            last_values = [batch[v].astype(object).iloc[-1] for v in values]
-            yield out
-
-    return number
-
-
 # A group of at most this many rows is numbered by a plain window in one task.
 WINDOW_GROUP_ROWS = 2_000_000
 
@@ -107,16 +65,12 @@ def split_sequence(
         .orderBy(F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order], F.col("_tie"))
         .drop("_tie")
     )
-    schema = T.StructType(
-        df.schema.fields
-        + [
-            T.StructField("_part", T.IntegerType()),
-            T.StructField("_idx", T.LongType()),
-            T.StructField("_seq", T.LongType()),
-        ]
-        + [T.StructField(f"_prev{i}", df.schema[v].dataType) for i, v in enumerate(values)]
+    tagged = cut_lineage(
+        sorted_rows.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_idx"))
     )
-    numbered = cut_lineage(sorted_rows.mapInPandas(_number_partition(group, values), schema))
+    w = Window.partitionBy(group, "_part").orderBy("_idx")
+    lagged = [F.lag(v).over(w).alias(f"_prev{i}") for i, v in enumerate(values)]
+    numbered = tagged.select("*", F.row_number().over(w).alias("_seq"), *lagged)
 
     stats = numbered.groupBy("_part").agg(
         F.min_by(group, "_idx").alias("_first_key"),

@@ -10,16 +10,13 @@ input: the raw table is read once per schema table (only the columns each
 needs), and the reports read the stored fact, which also cuts the lineage
 of everything downstream.
 
-The fact can be stored in case buckets (``fact_buckets``): one sub-folder
-per hash bucket of CaseID. A delivery merge or a status upsert then reads
-and rewrites only the buckets its cases fall in, instead of the whole fact.
+A delivery merge or a status upsert writes the changed tables to new folders
+and switches readers over in one step, so a failed run leaves the star intact.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import with_incident_day
@@ -27,21 +24,10 @@ from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, SCHEMA
 from starmart.operators.star import build_calendar, build_dimension, build_fact, build_star
 from starmart.operators.status import current_status
 from starmart.plans.reports import build_reports, stack_reports, with_display_headers
-from starmart.sources.export import export_tables, exported_row_counts, read_exported, run_together
-from starmart.sources.files import read_raw_csv, read_written_table, write_table
+from starmart.sources.export import export_tables, exported_row_counts, read_exported
+from starmart.sources.files import read_raw_csv, read_written_table
+from starmart.sources.versions import applied, record, table_folder, write_versions
 from starmart.sources.views import publish_views
-from starmart.workspace import cut_lineage
-
-
-# Partition column of a bucketed fact table, and the usual number of buckets.
-CASE_BUCKET = "case_bucket"
-FACT_BUCKETS = 64
-
-
-def case_bucket(buckets: int) -> Column:
-    """Hash bucket of CaseID in 0..buckets-1 (null cases share one bucket)."""
-    return F.pmod(F.xxhash64(F.col("CaseID")), F.lit(buckets)).cast("int")
-
 
 def read_raw(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
     """Raw incidents from Parquet or semicolon-separated files, with the declared schema."""
@@ -52,29 +38,11 @@ def read_raw(spark: SparkSession, input_path: str, input_format: str = "parquet"
     raise ValueError(f"Unknown input format: {input_format}")
 
 
-def schema_path(star_dir: str, name: str) -> str:
-    return f"{star_dir}/Schema/{name}"
-
-
 def read_star(spark: SparkSession, star_dir: str, fmt: str = "parquet", schemas=None) -> dict[str, DataFrame]:
-    """The eight stored schema tables of a star folder (the fact without its bucket column)."""
+    """The current rows of the eight schema tables of a star folder."""
     declared = {**STAR_SCHEMAS, **(schemas or {})}
-    tables = {name: read_written_table(spark, schema_path(star_dir, name), fmt, declared[name]) for name in SCHEMA_TABLES}
-    tables["fact_cases"] = tables["fact_cases"].drop(CASE_BUCKET)
-    return tables
-
-
-def stored_fact_buckets(spark: SparkSession, star_dir: str, fact_buckets: int) -> bool:
-    """Whether the stored fact is bucketed; checks its buckets fit ``fact_buckets``."""
-    stored = spark.read.parquet(schema_path(star_dir, "fact_cases"))
-    if CASE_BUCKET not in stored.columns:
-        return False
-    # Bucket values come from the folder names of the file listing, not from rows.
-    buckets = {int(m.group(1)) for f in stored.inputFiles() if (m := re.search(rf"/{CASE_BUCKET}=(\d+)/", f))}
-    highest = max(buckets, default=None)
-    if highest is not None and highest >= fact_buckets:
-        raise ValueError(f"The stored fact has bucket {highest}; pass the bucket count it was written with")
-    return True
+    folders = table_folder(spark, star_dir, SCHEMA_TABLES)
+    return {name: read_written_table(spark, folders[name], fmt, declared[name]) for name in SCHEMA_TABLES}
 
 
 def star_schema_etl(
@@ -84,7 +52,6 @@ def star_schema_etl(
     input_format: str = "parquet",
     fmt: str = "parquet",
     publish: bool = True,
-    fact_buckets: int | None = None,
     display_headers: bool = False,
 ) -> DataFrame:
     """Raw incidents to a stored star of eight tables and five reports.
@@ -93,12 +60,11 @@ def star_schema_etl(
     DateKey, writes ``Schema/<name>`` and ``Reports/<name>`` (replacing
     earlier outputs, so a restarted run leaves the same thirteen outputs),
     publishes every output as a session and a global view, and returns
-    (table_name, n_rows) as written. With ``fact_buckets`` the fact is
-    stored in that many case buckets; with ``display_headers`` the reports
-    are written under their Greek display headers.
+    (table_name, n_rows) as written. With ``display_headers`` the reports are
+    written under their Greek display headers.
     """
     typed = with_incident_day(read_raw(spark, input_path, input_format))
-    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt, fact_buckets, display_headers)
+    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt, display_headers)
     if publish:
         publish_views(outputs)
     return exported_row_counts(outputs, folders).select("table_name", "n_rows")
@@ -109,24 +75,17 @@ def write_star(
     typed_raw: DataFrame,
     output_dir: str,
     fmt: str = "parquet",
-    fact_buckets: int | None = None,
     names: list[str] | None = None,
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Write the schema tables (all eight, or ``names``) under ``Schema/``.
 
-    Returns the tables as read back from their folders (the fact without its
-    bucket column) and each table's relative folder.
+    Returns the tables as read back from their folders and each table's
+    relative folder.
     """
     tables = {name: df for name, df in build_star(typed_raw).items() if names is None or name in names}
-    partitions = None
-    if fact_buckets and "fact_cases" in tables:
-        tables["fact_cases"] = tables["fact_cases"].withColumn(CASE_BUCKET, case_bucket(fact_buckets))
-        partitions = {"fact_cases": [CASE_BUCKET]}
-    folders = export_tables(tables, output_dir, fmt, partitions=partitions)
-    stored = read_exported(spark, tables, folders, output_dir, fmt)
-    if "fact_cases" in stored:
-        stored["fact_cases"] = stored["fact_cases"].drop(CASE_BUCKET)
-    return stored, folders
+    folders = export_tables(tables, output_dir, fmt)
+    record(spark, output_dir, {**folders, "built": ""})
+    return read_exported(spark, tables, folders, output_dir, fmt), folders
 
 
 def write_star_and_reports(
@@ -134,7 +93,6 @@ def write_star_and_reports(
     typed_raw: DataFrame,
     output_dir: str,
     fmt: str = "parquet",
-    fact_buckets: int | None = None,
     display_headers: bool = False,
 ) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Write the eight schema tables, then the five reports computed from them.
@@ -142,7 +100,7 @@ def write_star_and_reports(
     Returns the thirteen outputs as read back from their folders, and each
     output's relative folder.
     """
-    stored, folders = write_star(spark, typed_raw, output_dir, fmt, fact_buckets)
+    stored, folders = write_star(spark, typed_raw, output_dir, fmt)
     reports = build_reports(stored["fact_cases"], stored)
     if display_headers:
         reports = {name: with_display_headers(df) for name, df in reports.items()}
@@ -165,16 +123,6 @@ def refresh_reports(
     return stack_reports(read_exported(spark, reports, folders, target, fmt))
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    # The new rows are saved in the checkpoint folder first, so overwriting
-    # the folder they were computed from is safe.
-    write_table(cut_lineage(df), path, "parquet", single_file=False)
-
-
-def _replacer(df: DataFrame, path: str):
-    return lambda: _replace(df, path)
-
-
 def _row_counts(spark: SparkSession, star_dir: str) -> DataFrame:
     stored = read_star(spark, star_dir)
     parts = [
@@ -187,92 +135,66 @@ def _row_counts(spark: SparkSession, star_dir: str) -> DataFrame:
     return out
 
 
-def incremental_star_load(
-    spark: SparkSession, star_dir: str, delivery: DataFrame, fact_buckets: int = FACT_BUCKETS
-) -> DataFrame:
+def _delivery_mark(delivery: DataFrame) -> str:
+    """A checksum of a delivery's rows in any order."""
+    total = F.sum(F.xxhash64(*delivery.columns).cast("decimal(38,0)"))
+    rows, checksum = delivery.agg(F.count(F.lit(1)), total).first()
+    return f"{rows}:{checksum}"
+
+
+def incremental_star_load(spark: SparkSession, star_dir: str, delivery: DataFrame) -> DataFrame:
     """Merge a delivery of raw incident rows into a stored Parquet star.
 
     Fact rows are upserted by CaseID with the delivery winning: every stored
     fact whose CaseID is null or absent from the delivery stays, and every
     delivery row is added, so a delivered case keeps exactly its delivery
-    rows. Each dimension gains the delivery's new (code, label) pairs. The
-    stored tables are replaced; applying the same delivery again changes
-    nothing. A fact stored in case buckets is read and rewritten only in the
-    buckets the delivery touches. Returns (table_name, n_rows) after the
+    rows. Rows without a CaseID are added only the first time a delivery is
+    applied, so that applying it again changes nothing. Each dimension gains the
+    delivery's new (code, label) pairs. Returns (table_name, n_rows) after the
     merge.
     """
     typed = with_incident_day(delivery)
     stored = read_star(spark, star_dir)
-    delivered_cases = typed.select("CaseID").where(F.col("CaseID").isNotNull()).distinct()
-    merged = {}
-    fact_path = schema_path(star_dir, "fact_cases")
-    if stored_fact_buckets(spark, star_dir, fact_buckets):
-        base = _touched_buckets(spark, fact_path, typed, fact_buckets)
-        kept = base.join(delivered_cases, on="CaseID", how="left_anti").select(*FACT_COLUMNS, CASE_BUCKET)
-        added = build_fact(typed).withColumn(CASE_BUCKET, case_bucket(fact_buckets))
-        fact_update = _bucket_replacer(kept.unionByName(added), fact_path)
-    else:
-        kept = stored["fact_cases"].join(delivered_cases, on="CaseID", how="left_anti")
-        merged["fact_cases"] = kept.select(*FACT_COLUMNS).unionByName(build_fact(typed))
-        fact_update = None
+    mark = _delivery_mark(delivery)
+    added = build_fact(typed)
+    if applied(spark, star_dir, mark):
+        added = added.where(F.col("CaseID").isNotNull())
+    fact = stored["fact_cases"]
+    has_case = F.col("CaseID").isNotNull()
+    delivered_cases = typed.select("CaseID").where(has_case).distinct()
+    # Rows without a case can't match, so they stay out of the join and its shuffle.
+    kept = fact.where(has_case).join(delivered_cases, on="CaseID", how="left_anti").select(*FACT_COLUMNS)
+    merged = {"fact_cases": kept.unionByName(fact.where(~has_case)).unionByName(added)}
     new_days = build_calendar(typed)
     merged["dim_date"] = build_calendar(stored["dim_date"].select("Date").unionByName(new_days.select("Date")))
     for dim in DIMENSIONS:
         both = stored[dim.name].unionByName(typed.select(dim.code, dim.label))
         merged[dim.name] = build_dimension(both, dim.code, dim.label)
-    updates = [_replacer(df, schema_path(star_dir, name)) for name, df in merged.items()]
-    run_together(updates + ([fact_update] if fact_update else []))
+    write_versions(spark, star_dir, merged, {"delivery": mark})
     return _row_counts(spark, star_dir)
 
 
-def _touched_buckets(spark: SparkSession, fact_path: str, cases: DataFrame, fact_buckets: int) -> DataFrame:
-    """Stored fact rows of the buckets that ``cases`` fall in, reading only those folders."""
-    # At most fact_buckets values, so they come to the driver as a filter on
-    # the partition column and the scan lists only those folders.
-    touched = [r[0] for r in cases.select(case_bucket(fact_buckets)).distinct().collect()]
-    return spark.read.parquet(fact_path).where(F.col(CASE_BUCKET).isin(touched))
-
-
-def _bucket_replacer(rows: DataFrame, path: str):
-    # Saved first, then only the buckets present in the rows are replaced.
-    return lambda: write_table(
-        cut_lineage(rows), path, "parquet", partition_by=[CASE_BUCKET], replace_partitions=True
-    )
-
-
-def apply_status_changes(
-    spark: SparkSession, star_dir: str, log: DataFrame, fact_buckets: int = FACT_BUCKETS
-) -> DataFrame:
+def apply_status_changes(spark: SparkSession, star_dir: str, log: DataFrame) -> DataFrame:
     """Upsert each case's current status from a change log into a stored star.
 
     Fact rows whose CaseID has a current status take its code; all other
     rows, null CaseIDs included, stay. Cases of the log absent from the fact
     are not inserted. dim_status gains the (code, label) pairs of the
-    winning changes. Both tables are replaced (for a bucketed fact, only the
-    buckets of the log's cases); running again with the same log changes
-    nothing. Returns the updated fact rows as stored.
+    winning changes. Running again with the same log changes nothing. Returns
+    the updated fact rows as stored.
     """
     current = current_status(log)
-    stored = {
-        name: read_written_table(spark, schema_path(star_dir, name), "parquet").drop(CASE_BUCKET)
-        for name in ("fact_cases", "dim_status")
-    }
+    folders = table_folder(spark, star_dir, ["fact_cases", "dim_status"])
+    fact, statuses = (read_written_table(spark, folders[name], "parquet") for name in ("fact_cases", "dim_status"))
     latest = current.select("CaseID", F.col("CaseStatusCode").alias("_current"))
-
-    def updated(fact: DataFrame, extra: list[str]) -> DataFrame:
-        joined = fact.join(latest, on="CaseID", how="left")
-        status = F.coalesce(F.col("_current"), F.col("CaseStatusCode")).alias("CaseStatusCode")
-        return joined.select(*[status if c == "CaseStatusCode" else F.col(c) for c in FACT_COLUMNS + extra])
-
-    fact_path = schema_path(star_dir, "fact_cases")
-    if stored_fact_buckets(spark, star_dir, fact_buckets):
-        base = _touched_buckets(spark, fact_path, current, fact_buckets)
-        fact_update = _bucket_replacer(updated(base, [CASE_BUCKET]), fact_path)
-    else:
-        fact_update = _replacer(updated(stored["fact_cases"], []), fact_path)
-    statuses = stored["dim_status"].unionByName(current.select("CaseStatusCode", "CaseStatusDescription"))
-    status_update = _replacer(
-        build_dimension(statuses, "CaseStatusCode", "CaseStatusDescription"), schema_path(star_dir, "dim_status")
-    )
-    run_together([fact_update, status_update])
-    return spark.read.parquet(fact_path).drop(CASE_BUCKET)
+    has_case = F.col("CaseID").isNotNull()
+    status = F.coalesce(F.col("_current"), F.col("CaseStatusCode")).alias("CaseStatusCode")
+    updated = fact.where(has_case).join(latest, on="CaseID", how="left")
+    updated = updated.select(*[status if c == "CaseStatusCode" else F.col(c) for c in FACT_COLUMNS])
+    statuses = statuses.unionByName(current.select("CaseStatusCode", "CaseStatusDescription"))
+    tables = {
+        "fact_cases": updated.unionByName(fact.where(~has_case)),
+        "dim_status": build_dimension(statuses, "CaseStatusCode", "CaseStatusDescription"),
+    }
+    write_versions(spark, star_dir, tables)
+    return spark.read.parquet(table_folder(spark, star_dir, ["fact_cases"])["fact_cases"])

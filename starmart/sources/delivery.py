@@ -53,7 +53,7 @@ HEADER_BROADCAST_ROWS = 50_000
 
 def line_text(line: Column, line_no: Column) -> Column:
     """A line without its trailing carriage return, and without a BOM on line 1."""
-    text = F.regexp_replace(line, "\r$", "")
+    text = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import spark_rows
@@ -67,33 +68,30 @@ def test_status_upsert_is_idempotent(spark, sf0001):
     ).count() == 0
 
 
-def test_bucketed_fact_merges_like_a_plain_one(spark, sf0001):
-    source = table_path(sf0001, "crime_incidents")
-    plain, bucketed = work_folder(spark, "plain_star"), work_folder(spark, "bucketed_star")
-    assert counts(star_schema_etl(spark, source, plain, publish=False)) == counts(
-        star_schema_etl(spark, source, bucketed, publish=False, fact_buckets=8)
-    )
-    assert "case_bucket" in spark.read.parquet(f"{bucketed}/Schema/fact_cases").columns
-    rows, _ = parse_delivery(delivery_lines(spark, sf0001))
-    delivery = rows.select(*DELIVERY_COLUMNS)
-    merged_plain = counts(incremental_star_load(spark, plain, delivery, fact_buckets=8))
-    merged_bucketed = counts(incremental_star_load(spark, bucketed, delivery, fact_buckets=8))
-    assert merged_plain == merged_bucketed
-    assert counts(incremental_star_load(spark, bucketed, delivery, fact_buckets=8)) == merged_bucketed
-    assert spark_rows(read_star(spark, plain)["fact_cases"]) == spark_rows(read_star(spark, bucketed)["fact_cases"])
-    log = status_log(spark, sf0001)
-    assert spark_rows(apply_status_changes(spark, plain, log, fact_buckets=8)) == spark_rows(
-        apply_status_changes(spark, bucketed, log, fact_buckets=8)
-    )
-
-
-def test_bucket_count_must_match(spark, sf0001):
-    import pytest
-
-    star = work_folder(spark, "bucket_mismatch")
-    star_schema_etl(spark, table_path(sf0001, "crime_incidents"), star, publish=False, fact_buckets=16)
-    with pytest.raises(ValueError, match="bucket count"):
-        apply_status_changes(spark, star, status_log(spark, sf0001), fact_buckets=4)
+def test_a_failed_merge_leaves_the_star_and_can_be_repeated(spark, sf0001, monkeypatch):
+    star = work_folder(spark, "test_failure")
+    star_schema_etl(spark, table_path(sf0001, "crime_incidents"), star, publish=False)
+    before = {name: spark_rows(df) for name, df in read_star(spark, star).items()}
+    delivery = parse_delivery(delivery_lines(spark, sf0001))[0].select(*DELIVERY_COLUMNS)
+    # The delivery fails in one of its rows while the new tables are being written.
+    broken = delivery.withColumn("Area", F.when(F.rand(1) < 0.01, F.raise_error(F.lit("made up"))).otherwise(F.col("Area")))
+    monkeypatch.setattr("starmart.plans.etl._delivery_mark", lambda d: "broken")
+    with pytest.raises(Exception, match="made up"):
+        incremental_star_load(spark, star, broken)
+    monkeypatch.undo()
+    assert {name: spark_rows(df) for name, df in read_star(spark, star).items()} == before
+    fresh = work_folder(spark, "test_failure")
+    star_schema_etl(spark, table_path(sf0001, "crime_incidents"), fresh, publish=False)
+    assert counts(incremental_star_load(spark, star, delivery)) == counts(incremental_star_load(spark, fresh, delivery))
+
+
+def test_rows_without_a_case_are_added_once(spark, sf0001):
+    star = work_folder(spark, "test_no_case")
+    before = counts(star_schema_etl(spark, table_path(sf0001, "crime_incidents"), star, publish=False))["fact_cases"]
+    delivery = parse_delivery(delivery_lines(spark, sf0001))[0].select(*DELIVERY_COLUMNS).limit(1)
+    delivery = delivery.withColumn("CaseID", F.lit(None).cast("long"))
+    for _ in range(2):
+        assert counts(incremental_star_load(spark, star, delivery))["fact_cases"] == before + 1
 
 
 def test_csv_sink_replaces_content_and_keeps_order(spark):

@@ -64,3 +64,21 @@ def test_sequence_within_groups_splits_a_hot_group(spark):
             want[r[2]] = (i, previous)
             previous = r[3]
     assert got == want
+
+
+def test_split_and_plain_numbering_agree_across_a_clock_change_and_for_large_ids(spark):
+    from starmart.operators.status import status_durations
+
+    # Made-up changes an hour apart, across the end of summer time, with ids that doubles can't hold.
+    start, case = 1636268400, 9007199254740993
+    rows = [(case + c, i + 100 * c, "AB"[i % 2], start + 3600 * i) for c in range(3) for i in range(40)] + [(None, 999, "A", start)]
+    log = spark.createDataFrame(rows, "CaseID long, change_id long, CaseStatusCode string, at long")
+    log = log.selectExpr("CaseID", "change_id", "CaseStatusCode", "timestamp_seconds(at) AS changed_at", "timestamp_seconds(at) AS logged_at")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        plain = sorted(map(tuple, status_durations(log).collect()))
+        assert sorted(map(tuple, status_durations(log, max_window_rows=5).collect())) == plain
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert plain == [(case + c, code, n, n * 3600) for c in range(3) for code, n in (("A", 20), ("B", 19))]
