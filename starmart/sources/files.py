@@ -7,12 +7,15 @@ dimensions; large tables are written by all tasks in parallel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.dates import with_incident_day
 from starmart.model import RAW_INCIDENT_SCHEMA
+from starmart.operators.joins import sized_broadcast
 
 # CSV dialect of written tables: comma separated, header line, values with a
 # comma or quote quoted, inner quotes doubled, empty text written as an
@@ -124,24 +127,36 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read semicolon-separated raw files, binding columns by header name.
 
-    Spark binds a user schema to CSV columns by position, and delivered files
-    may order their columns differently. So every column is read as text
-    under its header name and then cast to the declared type by name.
-    Numbers that do not read as their type become null. Columns of the
-    declared schema missing from the header are null.
+    Spark binds CSV columns by position, and delivered files may order their
+    columns differently. So values are read as text by position, looked up by
+    the names in their own file's header, and cast to the declared type.
+    Numbers that do not read as their type become null, as do columns that a
+    file's header lacks.
     """
-    text = _clean_header(spark.read.options(**{**RAW_CSV_OPTIONS, **(options or {})}).csv(path))
-    present = set(text.columns)
+    dialect = {**RAW_CSV_OPTIONS, **(options or {})}
+    headers = _file_headers(spark, path, dialect)
+    widest = headers.agg(F.max(F.size("names"))).first()[0] or 0
+    if not widest:
+        return spark.createDataFrame([], schema)
+    by_place = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(widest)])
+    text = spark.read.schema(by_place).options(**dialect).csv(path)
+    rows = text.select(F.array(*by_place.names).alias("values"), F.col("_metadata.file_path").alias("file"))
+    named = rows.join(sized_broadcast(headers), "file")
     columns = []
     for field in schema.fields:
-        if field.name in present:
-            value = F.col(f"`{field.name}`")
-            if not isinstance(field.dataType, T.StringType):
-                value = value.try_cast(field.dataType)
-        else:
-            value = F.lit(None).cast(field.dataType)
-        columns.append(value.alias(field.name))
-    return text.select(*columns)
+        place = F.array_position("names", F.lit(field.name)).cast("int")
+        value = F.get("values", place - 1)
+        columns.append((value if isinstance(field.dataType, T.StringType) else value.try_cast(field.dataType)).alias(field.name))
+    return named.select(*columns)
+
+
+def _file_headers(spark: SparkSession, path: str, dialect: dict[str, str]) -> DataFrame:
+    """(file, names): the column names in each file's first line, without byte-order mark and quotes."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    # One task reads the start of a file in order, so its first row is the header.
+    first = lines.where("file_block_start = 0").groupBy(F.col("file_path").alias("file")).agg(F.first("value").alias("line"))
+    clean = F.regexp_replace("line", f'^{BYTE_ORDER_MARK}|{dialect["quote"]}|\\r\\z', "")
+    return first.select("file", F.split(clean, re.escape(dialect["sep"])).alias("names"))
 
 
 def read_incident_csv(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:

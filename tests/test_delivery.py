@@ -181,3 +181,13 @@ def test_random_lines_match_brute_force(spark):
     assert {(r.file_name, r.line_no): tuple(r)[2:] for r in rows.collect()} == want_rows
     assert {(r.file_name, r.line_no) for r in quarantine.collect()} == want_bad
     assert want_rows and want_bad
+
+
+def test_each_raw_file_is_bound_to_its_own_header(spark, tmp_path):
+    from starmart.sources.files import read_raw_csv
+
+    # Made-up files with different column orders, one with a byte-order mark.
+    (tmp_path / "a.csv").write_text("CaseID;AreaCode;Area\n1;5;North\n2;x;\"a;b\"\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("\ufeffAreaCode;Other;CaseID\r\n7;?;3\r\n", encoding="utf-8")
+    rows = read_raw_csv(spark, str(tmp_path)).select("CaseID", "AreaCode", "Area").collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[0]) == [(1, 5, "North"), (2, None, "a;b"), (3, 7, None)]
