@@ -37,7 +37,7 @@ def _line_tokens(docs: DataFrame) -> DataFrame:
         lambda word, i: F.hash(word, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)]),
     )
     tokens = words.select("doc_id", "version", "line_no", F.array_distinct(shingles).alias("tokens"))
-    return tokens.select("doc_id", "version", "line_no", F.xxhash64(F.sort_array("tokens")).alias("same"), "tokens")
+    return tokens.select("doc_id", "version", "line_no", F.xxhash64("tokens").alias("same"), "tokens")
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -120,7 +120,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _tokens_of(lines: DataFrame, first: DataFrame, wanted: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(same, tokens) of the first line of each wanted token set."""
+    """(same, tokens) of the first line of each wanted token list."""
     wanted = broadcast_if_small(save(first.join(wanted, "same").select("same", "place.*")), F.lit(40))
     keys = ["same", "doc_id", "version", "line_no"]
     return lines.join(wanted, keys, "left_semi").dropDuplicates(["same"]).select("same", "tokens")

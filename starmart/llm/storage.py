@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import BROADCAST_BYTE_LIMIT
 from starmart.workspace import read_table, work_folder
 
 
@@ -63,7 +64,7 @@ def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], Dat
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: Column, limit: int = 32 << 20) -> DataFrame:
+def broadcast_if_small(df: DataFrame, row_bytes: Column, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark a saved table for broadcast if its measured size is under ``limit`` bytes.
 
     Above the limit the join stays a shuffled one, with the same result.
