@@ -137,14 +137,14 @@ def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 PARQUET_SINK_SQL = FACT_CASES_SQL
 
 
-def csv_delivery_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_delivery_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed incident rows of the delivery files, with unreadable lines quarantined.
 
-    Rows and quarantine are written as Parquet under the job's work folder
-    (``rows`` and ``quarantine``); the rows are returned.
+    Rows and quarantine are written as Parquet (``rows`` and ``quarantine``)
+    under ``output_dir``, or else the job's work folder; the rows are returned.
     """
     rows, quarantine = parse_delivery(delivery_lines(spark, data_dir))
-    folder = work_folder(spark, "csv_delivery_ingest")
+    folder = output_dir or work_folder(spark, "csv_delivery_ingest")
     run_together([lambda: write_parquet(rows, f"{folder}/rows"), lambda: write_parquet(quarantine, f"{folder}/quarantine")])
     return spark.read.parquet(f"{folder}/rows")
 

@@ -122,17 +122,18 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_frequent_values(raw_incidents(spark, data_dir), CODE_COLUMNS + ["Location"])
 
 
-def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_data_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw table's profile as one table, with two side outputs written.
 
     The code columns' value counts are computed once and saved; the profile,
     the ten most frequent values per code column (``top_values``) and the
     values over 500 rows (``frequent_values``) all derive from them. The side
-    outputs go to Parquet folders under the job's work folder.
+    outputs go to Parquet folders under ``output_dir``, or else the job's work
+    folder.
     """
     raw = raw_incidents(spark, data_dir)
     counts = cut_lineage(P.value_counts(raw, CODE_COLUMNS))
-    folder = work_folder(spark, "raw_data_profile")
+    folder = output_dir or work_folder(spark, "raw_data_profile")
     run_together(
         [
             lambda: write_parquet(P.top_values(counts, 10), f"{folder}/top_values", single_file=True),
@@ -154,15 +155,15 @@ RAW_DATA_PROFILE_SQL = _union_all(
 )
 
 
-def validate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_incidents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check raw rows, writing passing rows on and failing rows with reasons to quarantine.
 
-    Both tables are written as Parquet under the job's work folder
-    (``validated`` and ``quarantine``); the quarantine is returned.
+    Both tables are written as Parquet (``validated`` and ``quarantine``) under
+    ``output_dir``, or else the job's work folder; the quarantine is returned.
     """
     raw = raw_incidents(spark, data_dir)
     passed, failed = Q.validate_incidents(raw, incidents(spark, data_dir))
-    folder = work_folder(spark, "validate_incidents")
+    folder = output_dir or work_folder(spark, "validate_incidents")
     run_together(
         [lambda: write_parquet(passed, f"{folder}/validated"), lambda: write_parquet(failed, f"{folder}/quarantine")]
     )
