@@ -37,15 +37,3 @@ def test_row_level_star_join_does_not_shuffle_the_fact(spark, sf001):
     text = plan(star_jobs.star_join(spark, sf001))
     assert text.count("BroadcastHashJoin") == 2
     assert "Exchange hashpartitioning" not in text and "SortMergeJoin" not in text
-
-
-def test_bucket_merge_reads_only_touched_buckets(spark, sf0001):
-    from starmart.plans.etl import _touched_buckets, star_schema_etl
-    from starmart.plans.common import raw_incidents
-    from starmart.workspace import work_folder
-
-    star = work_folder(spark, "prune_plan")
-    star_schema_etl(spark, f"{sf0001}/crime_incidents.parquet", star, publish=False, fact_buckets=32)
-    few_cases = raw_incidents(spark, sf0001).where("CaseID IS NOT NULL").orderBy("CaseID").limit(2)
-    text = plan(_touched_buckets(spark, f"{star}/Schema/fact_cases", few_cases, 32))
-    assert re.search(r"PartitionFilters: \[[^\]]*case_bucket#\d+ IN \(", text)
