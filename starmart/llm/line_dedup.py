@@ -4,7 +4,8 @@ An exact set-similarity join in built-in expressions only. A line's tokens are
 its distinct five-word shingles, rarest first over the corpus. Two lines can
 only be similar if they share a token among their first few (prefix filter),
 are of similar length, and have enough tokens left behind the shared one
-(positional filter); the rest is verified on the whole token sets.
+(positional filter). Bit maps of the sets rule out most pairs that differ in too
+many tokens; the rest is verified on the whole token sets.
 """
 
 from __future__ import annotations
@@ -22,18 +23,20 @@ RARITY_BUCKETS = 1 << 16
 
 
 def _line_tokens(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, line_no, same, tokens) of lines with at least five words.
+    """(doc_id, version, line_no, same, tokens) of lines; those of fewer than five words may come with no tokens.
 
     ``version`` tells rows with the same doc_id and different texts apart.
     """
-    lines = docs.where("doc_id is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+    texts = docs.where("doc_id is not null").select(
+        "doc_id", F.xxhash64("text").alias("version"), F.split(F.lower("text"), "\n").alias("lines")
     )
-    split = F.array_remove(F.split(F.lower("line"), "[ \\t\\x0B\\f\\r]+"), "")
-    words = lines.withColumn("w", F.transform(split, lambda word: F.hash(word))).where(F.size("w") >= SHINGLE_WORDS)
+    # Shorter lines cannot hold five words; a filter on the words themselves would split every line twice.
+    lines = texts.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line")).where(F.length("line") >= 2 * SHINGLE_WORDS - 1)
+    split = F.array_remove(F.split("line", "[ \\t\\x0B\\f\\r]"), "")
+    words = lines.select("doc_id", "version", "line_no", F.transform(split, lambda word: F.hash(word)).alias("w"))
     w = F.col("w")
     shingles = F.transform(
-        F.slice(w, 1, F.size(w) - (SHINGLE_WORDS - 1)),
+        F.slice(w, F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda word, i: F.hash(word, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)]),
     )
     tokens = words.select("doc_id", "version", "line_no", F.array_distinct(shingles).alias("tokens"))
@@ -58,6 +61,21 @@ def _overlap_needed(a: Column, b: Column, percent: int) -> Column:
     return percent * (a + b)
 
 
+def _parity(tokens: str) -> list[Column]:
+    """Two 64-bit maps of a token set; each token flips one bit of one of them."""
+    def flipped(half: int) -> Column:
+        mine = F.filter(tokens, lambda t: F.getbit(t, F.lit(6)) == half)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t)))
+
+    return [flipped(0).alias("even"), flipped(1).alias("odd")]
+
+
+def _few_differences(percent: int) -> Column:
+    """Whether x and y can be similar by their parity maps, which differ in no more bits than the sets do in tokens."""
+    bits = F.bit_count(F.col("x.even").bitwiseXOR(F.col("y.even"))) + F.bit_count(F.col("x.odd").bitwiseXOR(F.col("y.odd")))
+    return (100 + percent) * bits <= (100 - percent) * (F.col("x.n") + F.col("y.n"))
+
+
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     """Pairs of members x and y of one token that x follows and whose lengths and places leave room for enough overlap."""
     reach = F.least("x.i", "y.i") + F.least(F.col("x.n") - F.col("x.i"), F.col("y.n") - F.col("y.i"))
@@ -89,7 +107,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     input, not on what is left of it.
     """
     with scratch(docs.sparkSession, "line_dedup") as save:
-        lines = save(_line_tokens(docs))
+        lines = save(_line_tokens(docs)).where("size(tokens) > 0")
         place = F.struct("doc_id", "version", "line_no")
         first = save(lines.groupBy("same").agg(F.min(place).alias("place")))
 
@@ -110,7 +128,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         ends = save(stars.select("later").union(stars.select("earlier")).distinct().withColumnRenamed("later", "same"))
         found = save(_verified(stars, _tokens_of(lines, first, ends, save), percent))
         left = members.join(broadcast_if_small(found, F.lit(16)), "same", "left_anti")
-        pairs = save(_possible(left.alias("x").join(members.alias("y"), "token"), percent).join(stars, ["later", "earlier"], "left_anti"))
+        met = left.select("token").distinct().join(members, "token").select("same").distinct()
+        parities = save(_tokens_of(lines, first, met, save).select("same", *_parity("tokens")))
+        left, others = (rows.join(broadcast_if_small(parities, F.lit(24)), "same") for rows in (left, members))
+        pairs = _possible(left.alias("x").join(others.alias("y"), "token").where(_few_differences(percent)), percent)
+        pairs = save(pairs.join(stars, ["later", "earlier"], "left_anti"))
         ends = save(pairs.select("later").union(pairs.select("earlier")).distinct().withColumnRenamed("later", "same"))
         found = found.union(_verified(pairs, _tokens_of(lines, first, ends, save), percent)).withColumn("similar", F.lit(True))
 
