@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.dates import report_day, with_incident_day
 from starmart.model import RAW_INCIDENT_SCHEMA
-from starmart.streaming.sinks import batch_writer, latest_rows, run_until_caught_up
+from starmart.streaming.sinks import latest_rows, run_until_caught_up, upsert_writer
 
 
 def incident_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def monthly_counts_writer(
 ) -> DataStreamWriter:
     """The monthly counts stream, ready to start with a checkpoint and any trigger."""
     counts = monthly_counts(incident_stream(spark, source, max_files_per_trigger))
-    return counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    return counts.writeStream.outputMode("update").foreachBatch(upsert_writer(sink, ["year", "month"]))
 
 
 def daily_area_counts_writer(
@@ -63,19 +63,19 @@ def daily_area_counts_writer(
 ) -> DataStreamWriter:
     """The per report day and area counts stream, ready to start."""
     counts = daily_area_counts(incident_stream(spark, source, max_files_per_trigger))
-    return counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    return counts.writeStream.outputMode("update").foreachBatch(upsert_writer(sink, ["report_day", "AreaCode"]))
 
 
 def monthly_counts_table(spark: SparkSession, sink: str) -> DataFrame:
     """The current monthly counts kept by the stream in ``sink``."""
     schema = monthly_counts(spark.createDataFrame([], RAW_INCIDENT_SCHEMA)).schema
-    return latest_rows(spark, sink, ["year", "month"], ["incidents"], schema)
+    return latest_rows(spark, sink, ["year", "month"], schema)
 
 
 def daily_area_counts_table(spark: SparkSession, sink: str) -> DataFrame:
     """The current per report day and area counts kept by the stream in ``sink``."""
     schema = daily_area_counts(spark.createDataFrame([], RAW_INCIDENT_SCHEMA)).schema
-    return latest_rows(spark, sink, ["report_day", "AreaCode"], ["incidents"], schema)
+    return latest_rows(spark, sink, ["report_day", "AreaCode"], schema)
 
 
 def run_monthly_counts(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.model import STATUS_LOG_SCHEMA
-from starmart.streaming.sinks import batch_writer, latest_rows, run_until_caught_up
+from starmart.streaming.sinks import latest_rows, run_until_caught_up, upsert_writer
 
 CURRENT_COLUMNS = ["change_id", "CaseStatusCode", "CaseStatusDescription", "changed_at"]
 
@@ -47,13 +47,13 @@ def current_status_writer(
 ) -> DataStreamWriter:
     """The current status stream, ready to start with a checkpoint and any trigger."""
     updates = current_status_updates(status_stream(spark, source, max_files_per_trigger))
-    return updates.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    return updates.writeStream.outputMode("update").foreachBatch(upsert_writer(sink, ["CaseID"]))
 
 
 def current_status_table(spark: SparkSession, sink: str) -> DataFrame:
     """The current status table kept by the stream in ``sink``: every case's latest row."""
     schema = current_status_updates(spark.createDataFrame([], STATUS_LOG_SCHEMA)).schema
-    return latest_rows(spark, sink, ["CaseID"], CURRENT_COLUMNS, schema)
+    return latest_rows(spark, sink, ["CaseID"], schema)
 
 
 def dedup_writer(

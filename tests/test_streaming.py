@@ -9,6 +9,7 @@ from starmart.operators.status import current_status
 from starmart.plans.common import raw_incidents, status_log
 from starmart.sources.delivery import parse_delivery
 from starmart.streaming import deliveries, incidents, status
+from starmart.streaming.sinks import latest_rows, upsert_writer
 from starmart.workspace import work_folder
 
 
@@ -43,6 +44,21 @@ def test_status_latest_ignores_redeliveries(spark, sf0001):
     assert spark_rows(result) == spark_rows(current_status(log))
 
 
+def test_snapshots_bound_reads_and_replays_change_nothing(spark):
+    folder = work_folder(spark, "test_upsert")
+    write = upsert_writer(folder, ["k"], snapshot_every=3)
+    # Made-up batches: key 0 changes in every batch, the others once.
+    batches = [spark.createDataFrame([(0, n), (n, n)], "k int, v int") for n in range(8)]
+    for n, batch in enumerate(batches[1:]):
+        write(batch, n)
+        if n in (2, 5, 6):
+            write(batch, n)
+    table = latest_rows(spark, folder, ["k"], batches[0].schema)
+    assert spark_rows(table) == spark_rows(spark.createDataFrame([(0, 7), *((n, n) for n in range(1, 8))], "k int, v int"))
+    read = table.inputFiles()
+    assert any("upto=5" in f for f in read) and {f.split("batch_id=")[1][0] for f in read if "batch_id=" in f} == {"6"}
+
+
 def test_dedup_appends_each_change_once(spark, sf0001):
     log = status_log(spark, sf0001)
     folder = work_folder(spark, "test_status_dedup")
