@@ -6,7 +6,7 @@
     python -m starmart list
 
 The Spark session comes from the environment (``spark-submit`` settings or a
-local session); ``--keep-session`` leaves it running after the command.
+local session) and is stopped at the end.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, session: SparkSession | None = None) -> None:
+    """Run one command, in ``session`` if the caller has one."""
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__.splitlines()[0])
-    parser.add_argument("--keep-session", action="store_true", help="do not stop the Spark session at the end")
     commands = parser.add_subparsers(dest="command", required=True)
 
     etl = commands.add_parser("etl", help="raw incidents to a stored, published star and reports")
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "list":
         print("\n".join(sorted(jobs())))
         return
-    spark = SparkSession.builder.appName("starmart").getOrCreate()
+    spark = session or SparkSession.builder.appName("starmart").getOrCreate()
     try:
         if args.command == "etl":
             counts = star_schema_etl(
@@ -79,7 +79,7 @@ def main(argv: list[str] | None = None) -> None:
         else:
             write_table(jobs()[args.job](spark, args.data_dir), args.output, args.format)
     finally:
-        if not args.keep_session:
+        if session is None:
             spark.stop()
 
 

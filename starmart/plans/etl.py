@@ -6,9 +6,9 @@ reports. Parquet is the default format (lossless); CSV with a header is
 available for tools that want text.
 
 Reports are computed from the schema tables as written, not from the raw
-input: the raw table is read once per schema table (only the columns each
-needs), and the reports read the stored fact, which also cuts the lineage
-of everything downstream.
+input: a raw Parquet table is read once per schema table (only the columns each
+needs), raw text is parsed once and stored for that, and the reports read the
+stored fact, which also cuts the lineage of everything downstream.
 
 A delivery merge or a status upsert writes the changed tables to new folders
 and switches readers over in one step, so a failed run leaves the star intact.
@@ -16,6 +16,8 @@ and switches readers over in one step, so a failed run leaves the star intact.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from starmart.sources.export import export_tables, exported_row_counts, read_exp
 from starmart.sources.files import read_raw_csv, read_written_table
 from starmart.sources.versions import applied, record, table_folder, write_versions
 from starmart.sources.views import publish_views
+from starmart.workspace import stored_rows
 
 def read_raw(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
     """Raw incidents from Parquet or semicolon-separated files, with the declared schema."""
@@ -64,7 +67,8 @@ def star_schema_etl(
     written under their Greek display headers.
     """
     typed = with_incident_day(read_raw(spark, input_path, input_format))
-    outputs, folders = write_star_and_reports(spark, typed, output_dir, fmt, display_headers)
+    with stored_rows(typed, "parsed_input") if input_format == "csv" else nullcontext(typed) as rows:
+        outputs, folders = write_star_and_reports(spark, rows, output_dir, fmt, display_headers)
     if publish:
         publish_views(outputs)
     return exported_row_counts(outputs, folders).select("table_name", "n_rows")

@@ -28,15 +28,16 @@ def export_tables(
     tables: dict[str, DataFrame],
     output_dir: str,
     fmt: str = "parquet",
-    single_file: bool = True,
+    single_file: bool = False,
     workers: int = CONCURRENT_WRITES,
     partitions: dict[str, list[str]] | None = None,
 ) -> dict[str, str]:
     """Write each table to ``Schema/<name>`` (dim_ and fact_ tables) or ``Reports/<name>``.
 
-    Every folder's earlier content is replaced. Fact tables are always
-    written by all tasks in parallel; other tables, which are small and
-    sorted, go to one ordered part file when ``single_file``. ``partitions``
+    Every folder's earlier content is replaced. Tables are written by as many
+    tasks as their size calls for; sorted ones keep their order over the part
+    files. With ``single_file`` each table but the facts is written by one task
+    to one file, for small tables that other tools pick up. ``partitions``
     names partition columns per table. The writes are independent jobs and
     run side by side. Returns the relative folder of each table.
     """

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +64,18 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
+@contextmanager
+def stored_rows(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` as Parquet in the shared folder, which is removed when the block ends."""
+    spark, folder = df.sparkSession, work_folder(df.sparkSession, job)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 

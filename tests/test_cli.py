@@ -14,7 +14,7 @@ def test_lists_every_job(capsys):
 
 def test_runs_a_job_and_the_etl(spark, sf0001):
     out = work_folder(spark, "cli")
-    main(["--keep-session", "run", "top10_crimes", "--data-dir", sf0001, "--output", f"{out}/top10"])
+    main(["run", "top10_crimes", "--data-dir", sf0001, "--output", f"{out}/top10"], spark)
     assert spark.read.parquet(f"{out}/top10").count() == 10
-    main(["--keep-session", "etl", "--input", f"{sf0001}/crime_incidents.parquet", "--output", f"{out}/star"])
+    main(["etl", "--input", f"{sf0001}/crime_incidents.parquet", "--output", f"{out}/star"], spark)
     assert spark.read.parquet(f"{out}/star/Reports/victim_sex_age").count() > 0

@@ -11,6 +11,7 @@ from starmart.operators.status import current_status
 from starmart.plans.common import delivery_lines, status_log
 from starmart.plans.etl import apply_status_changes, incremental_star_load, read_star, refresh_reports, star_schema_etl
 from starmart.sources.delivery import parse_delivery
+from starmart.sources.files import RAW_CSV_OPTIONS
 from starmart.workspace import table_path, work_folder
 
 
@@ -29,6 +30,14 @@ def test_etl_writes_thirteen_outputs_and_reruns_the_same(spark, sf0001):
     assert counts(star_schema_etl(spark, source, out)) == first
 
 
+def test_raw_text_gives_the_same_star(spark, sf0001):
+    folder = work_folder(spark, "test_etl_text")
+    source = table_path(sf0001, "crime_incidents")
+    spark.read.parquet(source).write.options(**RAW_CSV_OPTIONS).csv(f"{folder}/raw")
+    from_text = counts(star_schema_etl(spark, f"{folder}/raw", f"{folder}/a", input_format="csv", publish=False))
+    assert from_text == counts(star_schema_etl(spark, source, f"{folder}/b", publish=False))
+
+
 def test_csv_outputs_round_trip(spark, sf0001):
     out = work_folder(spark, "test_etl_csv")
     first = counts(star_schema_etl(spark, table_path(sf0001, "crime_incidents"), out, fmt="csv", publish=False))
