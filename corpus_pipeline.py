@@ -23,8 +23,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that repeat earlier ones; documents of which nothing is left go."""
-    cut = line_dedup.without_repeated_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    """Cut lines that repeat earlier ones; documents of which only blank lines are left go."""
+    cut = line_dedup.without_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return cut.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
 
 

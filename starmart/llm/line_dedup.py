@@ -1,7 +1,8 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
 An exact set-similarity join in built-in expressions only. A line's tokens are
-its distinct five-word shingles, rarest first over the corpus. Two lines can
+its distinct five-word shingles, rarest first over the corpus; a shorter line
+has none and only repeats a line of the same words. Two lines can otherwise
 only be similar if they share a token among their first few (prefix filter),
 are of similar length, and have enough tokens left behind the shared one
 (positional filter). Bit maps of the sets rule out most pairs that differ in too
@@ -23,24 +24,28 @@ RARITY_BUCKETS = 1 << 16
 
 
 def _line_tokens(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, line_no, same, tokens) of lines; those of fewer than five words may come with no tokens.
+    """(doc_id, version, line_no, same, tokens) of lines, without tokens for those of fewer than five words.
 
     ``version`` tells rows with the same doc_id and different texts apart.
+    ``same`` is null for blank lines. Short lines get it from their words and not
+    from one 32-bit token, which different lines of a large corpus would share.
     """
     texts = docs.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.split(F.lower("text"), "\n").alias("lines")
     )
-    # Shorter lines cannot hold five words; a filter on the words themselves would split every line twice.
-    lines = texts.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line")).where(F.length("line") >= 2 * SHINGLE_WORDS - 1)
+    # Only empty lines go here; a filter on the words themselves would split every line twice.
+    lines = texts.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line")).where("line <> ''")
     split = F.array_remove(F.split("line", "[ \\t\\x0B\\f\\r]"), "")
-    words = lines.select("doc_id", "version", "line_no", F.transform(split, lambda word: F.hash(word)).alias("w"))
+    words = lines.select("doc_id", "version", "line_no", F.transform(split, lambda word: F.hash(word)).alias("w"), F.xxhash64(split).alias("whole"))
     w = F.col("w")
     shingles = F.transform(
         F.slice(w, F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))),
         lambda word, i: F.hash(word, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)]),
     )
-    tokens = words.select("doc_id", "version", "line_no", F.array_distinct(shingles).alias("tokens"))
-    return tokens.select("doc_id", "version", "line_no", F.xxhash64("tokens").alias("same"), "tokens")
+    short = F.when(F.size(w).between(1, SHINGLE_WORDS - 1), F.col("whole")).alias("short")
+    tokens = words.select("doc_id", "version", "line_no", short, F.array_distinct(shingles).alias("tokens"))
+    same = F.when(F.size("tokens") > 0, F.xxhash64("tokens")).otherwise(F.col("short")).alias("same")
+    return tokens.select("doc_id", "version", "line_no", same, "tokens")
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -107,10 +112,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     input, not on what is left of it.
     """
     with scratch(docs.sparkSession, "line_dedup") as save:
-        lines = save(_line_tokens(docs)).where("size(tokens) > 0")
+        every = save(_line_tokens(docs)).where("same is not null")
         place = F.struct("doc_id", "version", "line_no")
-        first = save(lines.groupBy("same").agg(F.min(place).alias("place")))
+        first = save(every.groupBy("same").agg(F.min(place).alias("place")))
 
+        lines = every.where("size(tokens) > 0")
         rarity = _rarity(lines)
         by_rarity = F.sort_array(
             F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(RARITY_BUCKETS))).cast("long"), 32) + t)
@@ -136,7 +142,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         ends = save(pairs.select("later").union(pairs.select("earlier")).distinct().withColumnRenamed("later", "same"))
         found = found.union(_verified(pairs, _tokens_of(lines, first, ends, save), percent)).withColumn("similar", F.lit(True))
 
-        judged = lines.select("doc_id", "version", "line_no", "same").join(first, "same").join(found, "same", "left")
+        judged = every.select("doc_id", "version", "line_no", "same").join(first, "same").join(found, "same", "left")
         later = judged.where((F.col("place") < place) | F.col("similar"))
         return saved(later.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("cut")), "line_dedup")
 
@@ -151,8 +157,8 @@ def _tokens_of(lines: DataFrame, first: DataFrame, wanted: DataFrame, save: Call
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with such lines cut out of ``text``, and counts n_lines and n_removed.
 
-    Lines of fewer than five words, among them empty ones, always stay. Null
-    texts stay null with 0 lines. Rows without a doc_id keep their text and
+    Blank lines always stay; lines of fewer than five words go if an earlier line
+    has the same words. Null texts stay null with 0 lines. Rows without a doc_id keep their text and
     count as nobody's earlier line; equal rows are not compared with each other.
     Other columns stay, except earlier n_lines and n_removed, which are replaced.
     """

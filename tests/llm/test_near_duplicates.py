@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_repeated_lines
 from starmart.llm.line_dedup import without_repeated_lines
 from starmart.llm.repeated_passages import without_repeated_passages
 from starmart.llm.shingle_join import similar_documents
@@ -71,7 +72,7 @@ def test_lines_go_where_an_earlier_line_is_similar(spark, texts):
         kept = []
         for line in (text or "").split("\n"):
             words = [w for w in re.split("[ \t\x0b\f\r]+", line.lower()) if w]
-            tokens = {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+            tokens = {tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
             if not any(tokens and 100 * len(tokens & s) >= 80 * len(tokens | s) for s in seen):
                 kept.append(line)
             seen.append(tokens)
@@ -83,6 +84,16 @@ def test_lines_go_where_an_earlier_line_is_similar(spark, texts):
     assert without_repeated_lines(table.where("false")).count() == 0
 
 
+def test_short_lines_go_when_repeated_and_copies_leave_no_stub(spark):
+    # Made-up pages: a copy with other case and spacing, and one with a line of its own.
+    page = "Contact us\n\nHome\nfive words make one shingle"
+    rows = [(1, page), (2, page.upper().replace(" ", "  ")), (3, f"{page}\nHome page\nus contact"), (4, "\n \n")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+    got = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_lines(docs).collect()}
+    assert got == {1: (page, 0), 2: ("", 3), 3: ("\nHome page\nus contact", 3), 4: ("\n \n", 0)}
+    assert sorted(r.doc_id for r in drop_repeated_lines(spark, docs, "").collect()) == [1, 3, 4]
+
+
 def test_line_removal_keeps_every_row(docs, texts):
     got = without_repeated_lines(docs).collect()
     assert collections.Counter(r.doc_id for r in got) == collections.Counter(i for i, _ in texts)
