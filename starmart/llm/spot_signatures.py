@@ -1,8 +1,9 @@
 """Document fingerprints from chains of content words behind common words.
 
 Each common word anchors a signature: the next content words after it. Such
-chains follow the running text and skip headings, menus and other fragments. A
-document's set of signatures is kept as a short fingerprint: its size and, for
+chains follow the running text and skip headings, short menus and other
+fragments. Long stretches without a common word, as in other languages, have a
+signature at every word. A document's set of signatures is kept as a short fingerprint: its size and, for
 a number of pseudo-random orders, one byte of the first signature.
 """
 
@@ -31,6 +32,8 @@ ANCHORS = (
     "con de del el en es la las los no para por que se su un una y"
 ).split()
 CHAIN = 2
+#: Content words in a row that are more than a fragment, so that each of them anchors a signature.
+STRETCH = 20
 SLOTS = 128
 
 _LETTERS = np.full(256, 32, np.uint8)
@@ -48,7 +51,10 @@ def _hash_of(words: list[str]) -> np.ndarray:
 def signatures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signature hashes of each text and their number; any text with a word has at least one.
 
-    The start of a text is an anchor too. Behind an anchor that fewer content
+    The start of a text is an anchor too, and so is each word of a stretch of
+    ``STRETCH`` or more content words and of a text without common words. Stretches
+    are judged one by one, so an edit elsewhere leaves their signatures as they
+    are. Behind an anchor that fewer content
     words than a chain needs follow, there is no signature; a text that has none
     at all is one signature as a whole.
     """
@@ -57,8 +63,11 @@ def signatures(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     content = np.flatnonzero(~common)
     owner = np.repeat(np.arange(len(words.counts)), words.counts)
     full = np.flatnonzero(words.counts)
-    anchor = np.concatenate([np.flatnonzero(common) + 1, words.texts[full]])
-    text = np.concatenate([owner[common], full])
+    _, stretch, length = np.unique((np.cumsum(common) + owner)[content], return_inverse=True, return_counts=True)
+    plain = np.bincount(owner[common], minlength=len(words.counts)) == 0
+    dense = content[(length[stretch] >= STRETCH) | plain[owner[content]]]
+    anchor = np.concatenate([np.flatnonzero(common) + 1, words.texts[full], dense])
+    text = np.concatenate([owner[common], full, owner[dense]])
     nearest = np.searchsorted(content, anchor)
     inside = nearest + CHAIN <= len(content)
     anchor, text, nearest = anchor[inside], text[inside], nearest[inside]

@@ -10,6 +10,8 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -128,6 +130,19 @@ def test_best_path_is_the_cheapest_of_all(seen):
     assert cost(role_repair.best_states(list(seen))) == min(map(cost, itertools.product((1, 2, 3), repeat=3)))
 
 
+def test_fingerprints_cover_texts_without_common_words():
+    # Made-up words of no language, and an ending in English.
+    words = [f"zq{k}x" for k in range(90)]
+    text, other = " ".join(words), " ".join(words[:2] + [w[::-1] for w in words[2:]])
+    edited = " ".join(words[:60]) + " and the rest of it is in a language that has been on the list for long"
+    prints = spot_signatures.fingerprints(pa.array([text, other, edited, "zq0x zq1x zq2x", "zq0x zq1x zq3x"]))
+    likeness = lambda a, b: spot_signatures._likeness(*(spot_signatures._slots(pd.Series([prints[k]])) for k in (a, b)))[0]
+    assert int(prints[0][:8], 16) == len(words) - 1
+    assert likeness(0, 1) < 0.2
+    assert 0.4 < likeness(0, 2) < 0.8
+    assert prints[3] != prints[4]
+
+
 def test_fingerprints_group_near_copies(docs, texts, no_docs):
     prints = spot_signatures.with_fingerprints(docs.select("doc_id", "text"), {"text": "fingerprint"})
     by_text = collections.defaultdict(set)
