@@ -19,7 +19,7 @@ from starmart.workspace import read_table
 
 #: Characters of benchmark text that one pass over the documents searches for.
 PASS_CHARS = 32 << 20
-#: Items shorter than this are common phrases, not tests.
+#: Items shorter than this must occur unchanged and as whole words.
 LEAST_CHARS = 20
 
 LEAK = "array<struct<item_id:long,start:long,edits:long>>"
@@ -31,6 +31,11 @@ def folded(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether text[start:end] neither begins nor ends inside a word."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def best_match(item: str, text: str, most: int) -> tuple[int, int] | None:
     """End and edit distance of the best occurrence of ``item`` in ``text`` with at most ``most`` edits."""
     m = len(item)
@@ -58,7 +63,7 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int):
         self.items = items
-        self.edits = [len(text) // chars_per_edit for _, text in items]
+        self.edits = [len(text) // chars_per_edit if len(text) >= LEAST_CHARS else 0 for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for k, (_, text) in enumerate(items):
             parts = self.edits[k] + 1
@@ -80,6 +85,10 @@ class ItemSearch:
                 start = last + 1 - length - at
                 if tried.get(k) == start or found.get(k, (0, 1))[1] == 0:
                     continue
+                if len(item) < LEAST_CHARS:
+                    if whole_words(text, start, last + 1):
+                        found[k] = start, 0
+                    continue
                 tried[k] = start
                 low = max(start - most, 0)
                 match = best_match(item, text[low : max(start, 0) + len(item) + most], most)
@@ -92,8 +101,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = 15)
     """``docs`` with a column ``leaks``: the items of ``benchmark`` (item_id, text) that its text holds.
 
     Case and white space do not matter; an item may differ by one edit per
-    ``chars_per_edit`` characters. Items that are null, shorter than
-    ``LEAST_CHARS`` or without an id are not searched for. A null or empty text,
+    ``chars_per_edit`` characters. Items shorter than ``LEAST_CHARS`` must occur
+    unchanged and as whole words. Items that are null, blank or without an id are
+    not searched for. A null or empty text,
     and any text when the benchmark is empty, has an empty list. Items are
     searched for in passes of bounded size, so the benchmark may be large. Other
     columns stay, except an earlier ``leaks``, which is replaced.
@@ -103,7 +113,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, chars_per_edit: int = 15)
     passes = 1 + (benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
     for part in range(passes):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part).collect()
-        items = sorted((r.item_id, folded(r.text)) for r in rows if len(folded(r.text)) >= LEAST_CHARS)
+        items = sorted((r.item_id, folded(r.text)) for r in rows if folded(r.text))
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

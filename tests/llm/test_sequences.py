@@ -99,6 +99,14 @@ def test_leaks_are_found_with_edits(spark, docs, texts):
     assert {len(r.leaks) for r in benchmark_leaks.with_leaks(docs, benchmark.where("false")).collect()} == {0}
 
 
+def test_short_items_leak_as_whole_words(spark):
+    # Made-up questions, one of them long enough for an edit if it were not short.
+    benchmark = spark.createDataFrame([(1, "What is 2+2?"), (2, "name a red fruit"), (3, " ")], "item_id long, text string")
+    rows = [(1, "Q: what  is 2+2? Name a red fruit"), (2, "somewhat is 2+2? name a red fruits"), (3, "name a rd fruit"), (4, "surname a red fruit, name a red fruit.")]
+    got = benchmark_leaks.with_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: [tuple(x) for x in r.leaks] for r in got} == {1: [(1, 3, 0), (2, 16, 0)], 2: [], 3: [], 4: [(2, 21, 0)]}
+
+
 LEGAL = re.compile(r"(<\|system\|>\n[^<]*<\|end\|>\n)?(<\|user\|>\n[^<]*<\|end\|>\n<\|assistant\|>\n[^<]*<\|end\|>\n)+")
 
 
