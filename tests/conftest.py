@@ -9,11 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["crime_incidents", "case_status_log", "incident_csv_lines"]
+from helpers import duck_for
 
 
 @pytest.fixture(scope="session")
@@ -49,15 +48,6 @@ def sf0001(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
-def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the data folder's tables as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)

@@ -6,6 +6,19 @@ import datetime as dt
 import math
 from collections import Counter
 
+import duckdb
+
+TABLES = ["crime_incidents", "case_status_log", "incident_csv_lines"]
+
+
+def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the data folder's tables as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con
+
 
 def plain(value):
     if value is None or (isinstance(value, float) and math.isnan(value)):

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import duck_for
-from helpers import assert_same_rows
+from helpers import assert_same_rows, duck_for
 from starmart.plans import ingest_jobs, profile_jobs, report_jobs, star_jobs, status_jobs
 
 MODULES = [star_jobs, report_jobs, profile_jobs, status_jobs, ingest_jobs]
