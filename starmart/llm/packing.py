@@ -17,47 +17,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from starmart.llm import words as W
 from starmart.llm.storage import documents
+from starmart.llm.word_encoder import WordEncoder
 
 #: Documents and tokens that are packed together at most; one document may exceed the tokens.
 GROUP_DOCUMENTS = 4096
 GROUP_TOKENS = 1 << 23
 #: Pieces cut to fill a gap are no shorter.
 LEAST_PIECE = 16
-#: Encoded words that one Python worker keeps.
-KNOWN_WORDS = 1_000_000
-
-_encoders: dict[str, WordEncoder] = {}
-
-
-class WordEncoder:
-    """Token ids of texts, word by word, for tokenizers whose tokens never span white space."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    @classmethod
-    def shared(cls, path: str) -> WordEncoder:
-        """The worker process's encoder of a file, with the words it has met so far."""
-        if path not in _encoders:
-            _encoders[path] = cls(path)
-        return _encoders[path]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 class FreeSpace:
@@ -138,10 +106,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(tokenizer)
         for batch in batches:
-            for first, last, data, bounds in W.text_chunks(batch.column("text"), 4 * W.CHUNK_BYTES):
-                raw = data.tobytes()
-                texts = [raw[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:])]
-                ids = [x + end for x in encoder.encode(texts)]
+            for first, last, found in encoder.encode_column(batch.column("text")):
+                ids = [x + end for x in found]
                 yield pa.record_batch([batch.column("doc_id")[first:last], pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     def packed(held: list[tuple], base: int) -> tuple[pa.RecordBatch, int]:
