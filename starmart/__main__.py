@@ -16,11 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import ingest_jobs, profile_jobs, report_jobs, star_jobs, status_jobs
+from starmart.plans import ingest_jobs, pattern_jobs, profile_jobs, report_jobs, star_jobs, status_jobs
 from starmart.plans.etl import refresh_reports, star_schema_etl
 from starmart.sources.files import write_table
 
-JOB_MODULES = [star_jobs, report_jobs, profile_jobs, status_jobs, ingest_jobs]
+JOB_MODULES = [star_jobs, report_jobs, profile_jobs, status_jobs, ingest_jobs, pattern_jobs]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

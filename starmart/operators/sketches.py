@@ -1,75 +1,28 @@
-"""Approximate frequent values with a bounded count error (Misra–Gries summaries).
-
-Exact frequencies of a high-cardinality column, such as a free-text
-address, need a shuffle of every distinct value. A Misra–Gries summary with
-``capacity`` counters keeps only the heavy values: each task summarises its
-rows, the summaries are merged by a distributed sum per value, and every
-count is an underestimate by at most N / (capacity + 1) for N rows
-(Agarwal et al., "Mergeable Summaries", PODS 2012). Each task ships at most
-``capacity`` rows per column, whatever the data size.
-"""
+"""Frequent values of columns with too many distinct values to count exactly."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import value_text
 
-SUMMARY_SCHEMA = "column_name string, value string, n bigint"
-
-# Task code of this module travels by value, so executors need only pandas.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra–Gries reduction: subtract the (capacity+1)-th largest count, keep positives."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts[counts > cut] - cut
-    return reduced
-
-
-def _summarise(columns: list[str], capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries = {c: pd.Series(dtype="int64") for c in columns}
-        for batch in batches:
-            for c in columns:
-                merged = summaries[c].add(batch[c].value_counts(dropna=True), fill_value=0)
-                # Reduce only when well over capacity; the bound holds either way.
-                summaries[c] = _reduce(merged, capacity) if len(merged) > 2 * capacity else merged
-        parts = []
-        for c in columns:
-            s = _reduce(summaries[c], capacity)
-            if len(s):
-                parts.append(pd.DataFrame({"column_name": c, "value": s.index.astype(str), "n": s.values.astype("int64")}))
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
-
-    return summarise
-
 
 def approx_frequent_values(
-    df: DataFrame, columns: list[str], min_share: float = 0.001, capacity: int = 4000
+    df: DataFrame, columns: list[str], min_share: float = 0.001, tracked: int = 20_000
 ) -> DataFrame:
     """(column_name, value, approx_n) of non-null values holding at least ``min_share`` of rows.
 
-    With ``capacity`` counters the count error is below N / (capacity + 1).
-    Values are reported when their estimate reaches ``min_share`` minus that
-    error, so every value above ``min_share`` appears, and no value below
-    ``min_share - 2 / (capacity + 1)`` can.
+    Spark's sketch follows up to ``tracked`` values of a column and never counts a
+    value too low, nor too high by more than 3 rows in ``tracked``. So every
+    value above ``min_share`` appears, and none below ``min_share - 3 / tracked`` can.
     """
-    total = df.count()
-    texts = df.select(*[value_text(c).alias(c) for c in columns])
-    summaries = texts.mapInPandas(_summarise(columns, capacity), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("column_name", "value").agg(F.sum("n").alias("approx_n"))
-    floor = (min_share - 1.0 / (capacity + 1)) * total
-    return merged.where(F.col("approx_n") >= F.lit(floor)).select(
-        "column_name", "value", F.col("approx_n").cast("bigint").alias("approx_n")
-    )
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), value_text(c).alias("value")) for c in columns])
+    rows = df.select(F.explode(texts).alias("row")).select("row.*")
+    # No more values than this can reach the share by the sketch's count.
+    most = int(1 / (min_share - 3 / tracked)) + 1
+    top = F.expr(f"approx_top_k(value, {most}, {tracked})").alias("top")
+    found = rows.groupBy("column_name").agg(F.count("*").alias("total"), top)
+    values = found.select("column_name", "total", F.inline("top"))
+    values = values.where(F.col("item").isNotNull() & (F.col("count") >= min_share * F.col("total")))
+    return values.select("column_name", F.col("item").alias("value"), F.col("count").alias("approx_n"))

@@ -14,7 +14,7 @@ it is idempotent, so a repeated delivery can never change the result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import utc_day
@@ -116,3 +116,30 @@ def orphan_changes(log: DataFrame, incidents: DataFrame) -> DataFrame:
     per_case = log.groupBy("CaseID").agg(F.count_distinct("change_id").alias("n_changes"))
     known = incidents.select("CaseID").where(F.col("CaseID").isNotNull()).distinct()
     return per_case.join(known, on="CaseID", how="left_anti")
+
+
+def month_end_caseload(log: DataFrame) -> DataFrame:
+    """(month_end, CaseStatusCode, cases): cases standing in each status when each month ends.
+
+    Months are those of UTC, from the earliest change to the latest, months without
+    changes included. Repeated deliveries of a change count once.
+
+    A case's last change in a month moves it from its earlier status to a new one: one
+    more there, one less here. Running sums of these moves give the standing numbers.
+    """
+    month = F.trunc(utc_day("changed_at"), "month").alias("month")
+    latest = F.max_by("CaseStatusCode", F.struct("changed_at", "change_id")).alias("code")
+    monthly = log.where("changed_at is not null").groupBy("CaseID", month).agg(latest)
+    before = Window.partitionBy("CaseID").orderBy("month")
+    moves = monthly.select("month", "code", F.lag("code").over(before).alias("left"), F.lag("month").over(before).isNotNull().alias("stood"))
+    into = moves.select("month", "code", F.lit(1).alias("change"))
+    out_of = moves.where("stood").select("month", F.col("left").alias("code"), F.lit(-1).alias("change"))
+    changes = into.unionByName(out_of).groupBy("month", "code").agg(F.sum("change").alias("change"))
+
+    # From here on there is one row per month and status. A number stands until the status's next change.
+    by_status = Window.partitionBy("code").orderBy("month")
+    last_month = F.max("month").over(Window.partitionBy())
+    until = F.coalesce(F.add_months(F.lead("month").over(by_status), -1), last_month)
+    standing = changes.select("code", "month", until.alias("until"), F.sum("change").over(by_status).alias("cases")).where("cases > 0")
+    months = standing.select(F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("month"), "code", "cases")
+    return months.select(F.last_day("month").alias("month_end"), F.col("code").alias("CaseStatusCode"), "cases")

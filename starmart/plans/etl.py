@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import with_incident_day
 from starmart.model import DIMENSIONS, FACT_COLUMNS, RAW_INCIDENT_SCHEMA, SCHEMA_TABLES, STAR_SCHEMAS
+from starmart.operators.conformed import build_keyed_star, main_labels
 from starmart.operators.star import build_calendar, build_dimension, build_fact, build_star
 from starmart.operators.status import current_status
 from starmart.plans.reports import build_reports, stack_reports, with_display_headers
 from starmart.sources.export import export_tables, exported_row_counts, read_exported
-from starmart.sources.files import read_raw_csv, read_written_table
+from starmart.sources.files import read_raw_csv, read_written_table, write_parquet
 from starmart.sources.versions import applied, record, table_folder, write_versions
 from starmart.sources.views import publish_views
-from starmart.workspace import stored_rows
+from starmart.workspace import cut_lineage, stored_rows
+
 
 def read_raw(spark: SparkSession, input_path: str, input_format: str = "parquet") -> DataFrame:
     """Raw incidents from Parquet or semicolon-separated files, with the declared schema."""
@@ -105,6 +107,14 @@ def write_star_and_reports(
     output's relative folder.
     """
     stored, folders = write_star(spark, typed_raw, output_dir, fmt)
+    return _write_reports(stored, folders, output_dir, fmt, display_headers)
+
+
+def _write_reports(
+    stored: dict[str, DataFrame], folders: dict[str, str], output_dir: str, fmt: str, display_headers: bool = False
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write the reports of a stored star and add them to its tables and folders."""
+    spark = stored["fact_cases"].sparkSession
     reports = build_reports(stored["fact_cases"], stored)
     if display_headers:
         reports = {name: with_display_headers(df) for name, df in reports.items()}
@@ -113,6 +123,21 @@ def write_star_and_reports(
     return {**stored, **stored_reports}, {**folders, **report_folders}
 
 
+def write_keyed_star(
+    spark: SparkSession, typed_raw: DataFrame, output_dir: str, fmt: str = "parquet"
+) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Write a star with one row per day, code and case, and the five reports computed from it.
+
+    Raw rows without a case number belong to no fact row; they are kept as they are
+    under ``SetAside/incidents``. Returns the thirteen outputs as read back, and their folders.
+    """
+    tables = build_keyed_star(typed_raw, cut_lineage(main_labels(typed_raw)))
+    folders = export_tables(tables, output_dir, fmt)
+    write_parquet(typed_raw.where("CaseID is null"), f"{output_dir}/SetAside/incidents")
+    record(spark, output_dir, {**folders, "built": ""})
+    return _write_reports(read_exported(spark, tables, folders, output_dir, fmt), folders, output_dir, fmt)
+
+
 def refresh_reports(
     spark: SparkSession, star_dir: str, output_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:

@@ -8,14 +8,20 @@ what they read back. The ``*_SQL`` constants state results in plain SQL
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.model import DELIVERY_COLUMNS, output_folder
+from starmart.functions.dates import INCIDENT_DAYS_SQL
+from starmart.model import DELIVERY_COLUMNS, DIMENSIONS, FACT_COLUMNS, output_folder
+from starmart.operators.conflicts import conflicting_values
+from starmart.operators.conformed import keyed_dimension, main_labels
 from starmart.operators.star import build_star
-from starmart.plans.common import INCIDENTS, delivery_lines, incidents
+from starmart.plans.common import INCIDENTS, delivery_lines, incidents, raw_incidents
 from starmart.plans.etl import incremental_star_load as merge_delivery
 from starmart.plans.etl import star_schema_etl as build_and_store
-from starmart.plans.etl import write_star, write_star_and_reports
+from starmart.plans.etl import write_keyed_star, write_star, write_star_and_reports
 from starmart.plans.report_jobs import (
     CASE_PER_AREA_PREMIS_SQL,
     CASES_PER_YEAR_SQL,
@@ -34,11 +40,12 @@ from starmart.plans.star_jobs import (
     FACT_CASES_SQL,
 )
 from starmart.sources.delivery import line_audit, parse_delivery
-from starmart.sources.export import exported_row_counts, run_together
+from starmart.sources.export import export_tables as write_tables
+from starmart.sources.export import exported_row_counts, read_exported, run_together
 from starmart.sources.files import read_csv_table, write_csv, write_parquet
 from starmart.sources.views import publish_views as register_views
 from starmart.sources.views import view_row_counts
-from starmart.workspace import table_path, work_folder
+from starmart.workspace import cut_lineage, table_path, work_folder
 
 # DuckDB statement of every output of the star, by name.
 OUTPUT_SQL = {
@@ -164,3 +171,54 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, _ = parse_delivery(delivery_lines(spark, data_dir))
     return merge_delivery(spark, star_dir, rows.select(*DELIVERY_COLUMNS))
 
+
+def conformed_dimensions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The six code dimensions with one label per code, so that reports count each incident once.
+
+    Each dimension is stored under ``Schema/<name>`` in ``output_dir``, or else the
+    job's work folder. Returns all of them as (dimension, code, label).
+    """
+    raw = raw_incidents(spark, data_dir)
+    labels = cut_lineage(main_labels(raw))
+    folder = output_dir or work_folder(spark, "conformed_dimensions")
+    tables = {d.name: keyed_dimension(labels, raw, d) for d in DIMENSIONS}
+    stored = read_exported(spark, tables, write_tables(tables, folder), folder)
+    rows = [
+        stored[d.name].select(F.lit(d.name).alias("dimension"), F.col(d.code).cast("string").alias("code"), F.col(d.label).alias("label"))
+        for d in DIMENSIONS
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+CONFORMED_DIMENSIONS_SQL = _union_all(
+    [
+        f"""SELECT '{d.name}' AS dimension, CAST(code AS VARCHAR) AS code, label FROM (
+  SELECT {d.code} AS code, {d.label} AS label,
+         row_number() OVER (PARTITION BY {d.code} ORDER BY {d.label} IS NULL, count(*) DESC, {d.label}) AS place
+  FROM crime_incidents WHERE {d.code} IS NOT NULL GROUP BY {d.code}, {d.label}) WHERE place = 1"""
+        for d in DIMENSIONS
+    ]
+)
+
+
+def keyed_star_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the star with one row per case, day and code, and its reports; returns the fact."""
+    stored, _ = write_keyed_star(spark, incidents(spark, data_dir), output_dir or work_folder(spark, "keyed_star_etl"))
+    return stored["fact_cases"]
+
+
+KEYED_STAR_ETL_SQL = f"""
+SELECT {", ".join(FACT_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY CaseID ORDER BY
+    try_strptime(trim(DateReported), '%m/%d/%Y %I:%M:%S %p')::DATE DESC NULLS LAST,
+    {", ".join(f"{c} DESC NULLS LAST" for c in FACT_COLUMNS)}) AS place
+  FROM ({INCIDENT_DAYS_SQL}) WHERE CaseID IS NOT NULL)
+WHERE place = 1
+"""
+
+
+def delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column by column, where delivered rows differ from all stored rows of the same case."""
+    rows, _ = parse_delivery(delivery_lines(spark, data_dir))
+    columns = [c for c in DELIVERY_COLUMNS if c != "CaseID"]
+    return conflicting_values(cut_lineage(rows), raw_incidents(spark, data_dir), "CaseID", ["file_name", "line_no"], columns)

@@ -7,9 +7,10 @@ dimensions; large tables are written by all tasks in parallel.
 
 from __future__ import annotations
 
-import re
+import csv
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,9 @@ RAW_CSV_OPTIONS = {
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# Files whose header lines are read at a time.
+HEADER_READERS = 16
+
 
 def _clean_header(df: DataFrame) -> DataFrame:
     # A file starting with a byte-order mark glues it to the first header name.
@@ -134,29 +138,60 @@ def read_raw_csv(
     file's header lacks.
     """
     dialect = {**RAW_CSV_OPTIONS, **(options or {})}
-    headers = _file_headers(spark, path, dialect)
-    widest = headers.agg(F.max(F.size("names"))).first()[0] or 0
+    files = spark.read.text(path).inputFiles()
+    headers = _file_headers(spark, files, dialect)
+    widest = max(map(len, headers), default=0)
     if not widest:
         return spark.createDataFrame([], schema)
     by_place = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(widest)])
     text = spark.read.schema(by_place).options(**dialect).csv(path)
-    rows = text.select(F.array(*by_place.names).alias("values"), F.col("_metadata.file_path").alias("file"))
-    named = rows.join(sized_broadcast(headers), "file")
-    columns = []
-    for field in schema.fields:
-        place = F.array_position("names", F.lit(field.name)).cast("int")
-        value = F.get("values", place - 1)
-        columns.append((value if isinstance(field.dataType, T.StringType) else value.try_cast(field.dataType)).alias(field.name))
-    return named.select(*columns)
-
-
-def _file_headers(spark: SparkSession, path: str, dialect: dict[str, str]) -> DataFrame:
-    """(file, names): the column names in each file's first line, without byte-order mark and quotes."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    # One task reads the start of a file in order, so its first row is the header.
-    first = lines.where("file_block_start = 0").groupBy(F.col("file_path").alias("file")).agg(F.first("value").alias("line"))
-    clean = F.regexp_replace("line", f'^{BYTE_ORDER_MARK}|{dialect["quote"]}|\\r\\z', "")
-    return first.select("file", F.split(clean, re.escape(dialect["sep"])).alias("names"))
+    if len(headers) == 1:
+        # Usually all files have the same header, and a column is simply read from its place.
+        (names,) = headers
+        values = [F.col(f"_{names.index(f.name)}") if f.name in names else F.lit(None).cast("string") for f in schema.fields]
+        return text.select(*[_typed(value, field) for value, field in zip(values, schema.fields)])
+    rows = [(file, list(names)) for names, held in headers.items() for file in held]
+    # Spark names a file with one slash or three behind the scheme, depending on where it is asked.
+    same_path = lambda path: F.regexp_replace(path, "^([^:/]+:)/+", "$1/").alias("file")
+    places = sized_broadcast(spark.createDataFrame(rows, "file string, names array<string>").select(same_path("file"), "names"))
+    named = text.select(F.array(*by_place.names).alias("values"), same_path("_metadata.file_path")).join(places, "file")
+    place = lambda name: F.nullif(F.array_position("names", F.lit(name)).cast("int"), F.lit(0))
+    return named.select(*[_typed(F.get("values", place(f.name) - 1), f) for f in schema.fields])
+
+
+def _typed(value: Column, field: T.StructField) -> Column:
+    """Text as a column of the declared type; what does not read as one is null."""
+    return (value if isinstance(field.dataType, T.StringType) else value.try_cast(field.dataType)).alias(field.name)
+
+
+def _file_headers(spark: SparkSession, files: list[str], dialect: dict[str, str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under each header: the column names in their first line that isn't blank.
+
+    Only that line of a file is read, and quotes and a byte-order mark are taken off.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(file: str) -> tuple[str, ...]:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            codec = codecs.getCodec(path)
+            source = codec.createInputStream(stream) if codec else stream
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8"))
+            line = reader.readLine()
+            while line is not None and not line.strip(BYTE_ORDER_MARK + " \t"):
+                line = reader.readLine()
+        finally:
+            stream.close()
+        names = csv.reader([(line or "").lstrip(BYTE_ORDER_MARK)], delimiter=dialect["sep"], quotechar=dialect["quote"])
+        return tuple(next(names, []))
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            found.setdefault(names, []).append(file)
+    return found
 
 
 def read_incident_csv(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from helpers import assert_same_rows, duck_for
-from starmart.plans import ingest_jobs, profile_jobs, report_jobs, star_jobs, status_jobs
+from starmart.plans import ingest_jobs, pattern_jobs, profile_jobs, report_jobs, star_jobs, status_jobs
 
-MODULES = [star_jobs, report_jobs, profile_jobs, status_jobs, ingest_jobs]
+MODULES = [star_jobs, report_jobs, profile_jobs, status_jobs, ingest_jobs, pattern_jobs]
 
 
 def _cases():
