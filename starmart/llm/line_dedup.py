@@ -7,6 +7,10 @@ only be similar if they share a token among their first few (prefix filter),
 are of similar length, and have enough tokens left behind the shared one
 (positional filter). Bit maps of the sets rule out most pairs that differ in too
 many tokens; the rest is verified on the whole token sets.
+
+Two different sets of only a few tokens are similar only if one holds just one
+token more. Those lines meet by keys of their whole sets, so that the many short
+lines of a template don't all meet at the tokens they share.
 """
 
 from __future__ import annotations
@@ -21,14 +25,21 @@ from starmart.llm.storage import broadcast_if_small, documents, saved, scratch
 SHINGLE_WORDS = 5
 #: Tokens are counted in this many buckets to order them by rarity; any common order keeps the join exact.
 RARITY_BUCKETS = 1 << 16
+#: Largest table that is sent to every task. Several are in use at a time.
+BROADCAST_BYTES = 16 << 20
+
+
+def _broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
+    return broadcast_if_small(df, row_bytes, BROADCAST_BYTES)
 
 
-def _line_tokens(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, line_no, same, tokens) of lines, without tokens for those of fewer than five words.
+def _line_tokens(docs: DataFrame, most: int) -> DataFrame:
+    """(doc_id, version, line_no, same, tokens, few) of lines, without tokens for those of fewer than five words.
 
     ``version`` tells rows with the same doc_id and different texts apart.
-    ``same`` is null for blank lines. Short lines get it from their words and not
-    from one 32-bit token, which different lines of a large corpus would share.
+    ``same`` is null for blank lines. Lines of up to ``most`` tokens have them in ``few`` as 64-bit
+    hashes too, and get ``same`` from their words: many such lines differ in one
+    token only, and among very many of them some 32-bit hashes are equal.
     """
     texts = docs.where("doc_id is not null").select(
         "doc_id", F.xxhash64("text").alias("version"), F.split(F.lower("text"), "\n").alias("lines")
@@ -36,16 +47,19 @@ def _line_tokens(docs: DataFrame) -> DataFrame:
     # Only empty lines go here; a filter on the words themselves would split every line twice.
     lines = texts.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line")).where("line <> ''")
     split = F.array_remove(F.split("line", "[ \\t\\x0B\\f\\r]"), "")
-    words = lines.select("doc_id", "version", "line_no", F.transform(split, lambda word: F.hash(word)).alias("w"), F.xxhash64(split).alias("whole"))
-    w = F.col("w")
-    shingles = F.transform(
-        F.slice(w, F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(0))),
-        lambda word, i: F.hash(word, *[F.get(w, i + k) for k in range(1, SHINGLE_WORDS)]),
-    )
-    short = F.when(F.size(w).between(1, SHINGLE_WORDS - 1), F.col("whole")).alias("short")
-    tokens = words.select("doc_id", "version", "line_no", short, F.array_distinct(shingles).alias("tokens"))
-    same = F.when(F.size("tokens") > 0, F.xxhash64("tokens")).otherwise(F.col("short")).alias("same")
-    return tokens.select("doc_id", "version", "line_no", same, "tokens")
+    key = ["doc_id", "version", "line_no"]
+    words = lines.select(*key, split.alias("split")).select(*key, "split", F.transform("split", lambda word: F.hash(word)).alias("w"))
+    tokens = words.select(*key, "split", F.array_distinct(_shingles(F.col("w"), F.hash)).alias("tokens"))
+    n = F.size("tokens")
+    few = F.when(n.between(1, most), F.array_distinct(_shingles(F.col("split"), F.xxhash64)))
+    same = F.when(n > most, F.xxhash64("tokens")).when(F.size("split") > 0, F.xxhash64("split"))
+    return tokens.select(*key, same.alias("same"), "tokens", few.alias("few"))
+
+
+def _shingles(words: Column, hashed: Callable[..., Column]) -> Column:
+    """Hash of each ``SHINGLE_WORDS`` consecutive words of an array."""
+    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
+    return F.transform(starts, lambda word, i: hashed(word, *[F.get(words, i + k) for k in range(1, SHINGLE_WORDS)]))
 
 
 def _rarity(lines: DataFrame) -> Column:
@@ -112,11 +126,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     input, not on what is left of it.
     """
     with scratch(docs.sparkSession, "line_dedup") as save:
-        every = save(_line_tokens(docs)).where("same is not null")
+        every = save(_line_tokens(docs, _largest_short(percent) + 1)).where("same is not null")
         place = F.struct("doc_id", "version", "line_no")
         first = save(every.groupBy("same").agg(F.min(place).alias("place")))
 
-        lines = every.where("size(tokens) > 0")
+        short = save(_repeated_short(every, percent, save))
+        lines = every.where(F.size("tokens") > _largest_short(percent))
         rarity = _rarity(lines)
         by_rarity = F.sort_array(
             F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(RARITY_BUCKETS))).cast("long"), 32) + t)
@@ -125,7 +140,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         prefixes = save(lines.select("same", n.alias("n"), F.slice(by_rarity, F.lit(1), _prefix_length(n, percent)).alias("prefix")))
         members = prefixes.select("same", "n", F.posexplode("prefix").alias("i", "token"))
         shared = members.groupBy("token").agg(F.min("same").alias("low"), F.max("same").alias("high")).where("low < high")
-        members = members.join(broadcast_if_small(save(shared.select("token")), F.lit(16)), "token").distinct()
+        members = members.join(_broadcast_if_small(save(shared.select("token")), F.lit(16)), "token").distinct()
         members = save(members.join(first, "same"))
 
         # Most repeats are similar to the earliest line that shares a token; only the others meet all earlier lines.
@@ -133,23 +148,48 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         stars = save(_possible(members.alias("x").join(earliest.alias("y"), "token"), percent))
         ends = save(stars.select("later").union(stars.select("earlier")).distinct().withColumnRenamed("later", "same"))
         found = save(_verified(stars, _tokens_of(lines, first, ends, save), percent))
-        left = members.join(broadcast_if_small(found, F.lit(16)), "same", "left_anti")
+        left = members.join(_broadcast_if_small(found, F.lit(16)), "same", "left_anti")
         met = left.select("token").distinct().join(members, "token").select("same").distinct()
         parities = save(_tokens_of(lines, first, met, save).select("same", *_parity("tokens")))
-        left, others = (rows.join(broadcast_if_small(parities, F.lit(24)), "same") for rows in (left, members))
+        left, others = (rows.join(_broadcast_if_small(parities, F.lit(24)), "same") for rows in (left, members))
         pairs = _possible(left.alias("x").join(others.alias("y"), "token").where(_few_differences(percent)), percent)
         pairs = save(pairs.join(stars, ["later", "earlier"], "left_anti"))
         ends = save(pairs.select("later").union(pairs.select("earlier")).distinct().withColumnRenamed("later", "same"))
-        found = found.union(_verified(pairs, _tokens_of(lines, first, ends, save), percent)).withColumn("similar", F.lit(True))
+        found = found.union(_verified(pairs, _tokens_of(lines, first, ends, save), percent)).union(short).withColumn("similar", F.lit(True))
 
         judged = every.select("doc_id", "version", "line_no", "same").join(first, "same").join(found, "same", "left")
         later = judged.where((F.col("place") < place) | F.col("similar"))
         return saved(later.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("cut")), "line_dedup")
 
 
+def _largest_short(percent: int) -> int:
+    """Tokens up to which a set is only similar to itself and to sets with one token more."""
+    return (2 * percent - 1) // (100 - percent) if percent < 100 else 1 << 30
+
+
+def _repeated_short(lines: DataFrame, percent: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``same`` of lines that are similar to an earlier one, where one of the two is short."""
+    n, most = F.size("few"), _largest_short(percent)
+    place = F.struct("doc_id", "version", "line_no")
+    sets = lines.where("few is not null").groupBy("same", F.sort_array("few").alias("few")).agg(F.min(place).alias("place"))
+    whole = F.when(n <= most, F.array(F.xxhash64("few")))
+    less = F.when(100 * (n - 1) >= percent * n, F.transform("few", lambda t: F.xxhash64(F.array_remove("few", t))))
+    keys = save(
+        sets.select("same", "place", F.lit(True).alias("whole"), F.explode(whole).alias("key"))
+        .unionByName(sets.select("same", "place", F.lit(False).alias("whole"), F.explode(less).alias("key")))
+    )
+    first = keys.groupBy("key").agg(
+        F.min(F.when(F.col("whole"), F.col("place"))).alias("first_whole"), F.min("place").alias("first"), F.count("*").alias("n")
+    )
+    # Sets that lack a token are similar to the whole set of that key, and not to each other.
+    earlier = F.when(F.col("whole"), F.col("first")).otherwise(F.col("first_whole"))
+    met = keys.join(save(first.where("n > 1")), "key")
+    return met.where(earlier < F.col("place")).select("same").distinct()
+
+
 def _tokens_of(lines: DataFrame, first: DataFrame, wanted: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(same, tokens) of the first line of each wanted token list."""
-    wanted = broadcast_if_small(save(first.join(wanted, "same").select("same", "place.*")), F.lit(40))
+    wanted = _broadcast_if_small(save(first.join(wanted, "same").select("same", "place.*")), F.lit(40))
     keys = ["same", "doc_id", "version", "line_no"]
     return lines.join(wanted, keys, "left_semi").dropDuplicates(["same"]).select("same", "tokens")
 
@@ -166,7 +206,7 @@ def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     cut = repeated_lines(docs.select("doc_id", "text"), percent)
     cut = cut.select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"), F.col("cut").alias("_cut"))
     joined = docs.join(
-        broadcast_if_small(cut, 32 + 4 * F.size("_cut")),
+        _broadcast_if_small(cut, 32 + 4 * F.size("_cut")),
         (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version")),
         "left",
     )

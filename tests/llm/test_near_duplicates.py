@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import random
 import re
 
 import pytest
@@ -84,6 +85,23 @@ def test_lines_go_where_an_earlier_line_is_similar(spark, texts):
     assert without_repeated_lines(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 90, 60])
+def test_lines_of_few_tokens_against_all_earlier_ones(spark, percent):
+    rng = random.Random(percent)
+    templates = [[f"w{rng.randrange(30)}" for _ in range(rng.randint(5, 16))] for _ in range(25)]
+    lines = []
+    for _ in range(900):
+        words = list(rng.choice(templates))
+        for _ in range(rng.randint(0, 2)):
+            words = rng.choice([words[1:], words[:-1], [*words, "more"], words[:-1] + [f"v{rng.randrange(50)}"], words[3:] + words[:3]])
+        lines.append(words)
+    tokens = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for w in lines]
+    similar = lambda a, b: 100 * len(a & b) >= percent * len(a | b)
+    want = {i for i, t in enumerate(tokens) if any(similar(t, s) for s in tokens[:i])}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(lines)], "doc_id long, text string").repartition(3)
+    assert {r.doc_id for r in without_repeated_lines(docs, percent).collect() if r.n_removed} == want
+
+
 def test_short_lines_go_when_repeated_and_copies_leave_no_stub(spark):
     # Made-up pages: a copy with other case and spacing, and one with a line of its own.
     page = "Contact us\n\nHome\nfive words make one shingle"
