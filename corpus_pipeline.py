@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir), where ``docs`` is what the stage
 before it kept, and returns its own result. All but the last return the columns
-of ``documents``. A table without rows passes through every stage.
+of ``documents``. A table without rows passes through every stage. Null texts count
+as empty ones, and rows without a doc_id stay unless their own text makes them go.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import benchmark_leaks, line_dedup, packing, quality_model, shingle_join
-from starmart.llm.storage import broadcast_if_small, documents, saved
+from starmart.llm.storage import broadcast_if_small, documents, saved, scratch
 from starmart.workspace import read_table
 
 
@@ -56,8 +57,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of a data folder, each stored before the next begins."""
+    """All stages over the documents of a data folder, each stored before the next begins.
+
+    What the stages before the last one stored is removed at the end.
+    """
     docs = documents(spark, data_dir)
-    for _, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, data_dir), "pipeline")
-    return STAGES[-1][1](spark, docs, data_dir)
+    with scratch(spark, "pipeline") as save:
+        for _, stage in STAGES[:-1]:
+            docs = save(stage(spark, docs, data_dir))
+        return saved(STAGES[-1][1](spark, docs, data_dir), "pipeline")
