@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import report_day
 from starmart.model import Dimension
+from starmart.operators.repeats import split_repeats
 
 
 def _count() -> Column:
@@ -57,10 +58,12 @@ def exact_duplicate_rows(df: DataFrame) -> DataFrame:
 def case_id_conflicts(df: DataFrame, key: str = "CaseID") -> DataFrame:
     """Keys on two or more rows: rows carrying the key and distinct versions among them.
 
-    One version means only exact copies. Built on :func:`row_copies`, so no
-    key's rows are ever gathered in one task.
+    One version means only exact copies. Only rows whose key may occur again
+    are compared, by :func:`row_copies`, so no key's rows are ever gathered in
+    one task.
     """
-    versions = row_copies(df).where(F.col(key).isNotNull())
+    _, repeated = split_repeats(df.where(F.col(key).isNotNull()), [key])
+    versions = row_copies(repeated)
     return (
         versions.groupBy(key)
         .agg(F.sum("copies").alias("n_rows"), _count().alias("n_versions"))
