@@ -51,8 +51,12 @@ def row_copies(df: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows that occur at least twice, with their number of copies."""
-    return row_copies(df).where(F.col("copies") >= 2)
+    """Distinct rows that occur at least twice, with their number of copies.
+
+    Only rows that may have a copy are compared column by column.
+    """
+    _, repeated = split_repeats(df)
+    return row_copies(repeated).where(F.col("copies") >= 2)
 
 
 def case_id_conflicts(df: DataFrame, key: str = "CaseID") -> DataFrame:
