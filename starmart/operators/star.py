@@ -14,16 +14,22 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_columns, with_incident_day
 from starmart.model import DATE_DIMENSION_COLUMNS, DIMENSIONS, FACT_COLUMNS, Dimension
+from starmart.operators.repeats import split_repeats
 
 
-def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame, columns: list[str] | None = None, mostly_unique: bool = False) -> DataFrame:
     """One row per distinct row over ``columns`` (all by default); nulls equal each other.
 
     Spark plans this as a partial hash aggregate before the shuffle, so
     repeated rows collapse on the map side and a hot value never lands in
-    one task as many rows.
+    one task as many rows. Where few rows repeat, that shuffles nearly the whole
+    table: with ``mostly_unique``, rows that have no copy stay where they are read.
     """
-    return (df.select(*columns) if columns else df).distinct()
+    chosen = df.select(*columns) if columns else df
+    if not mostly_unique:
+        return chosen.distinct()
+    unique, repeated = split_repeats(chosen)
+    return unique.unionByName(repeated.distinct())
 
 
 def build_dimension(raw: DataFrame, code: str, label: str) -> DataFrame:

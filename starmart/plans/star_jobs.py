@@ -92,7 +92,7 @@ DIM_DESCENT_SQL = "SELECT DISTINCT VictimDescentCode, VictimDescent FROM crime_i
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table without repeated rows, all columns compared, nulls equal."""
-    return unique_rows(raw_incidents(spark, data_dir), RAW_COLUMNS)
+    return unique_rows(raw_incidents(spark, data_dir), RAW_COLUMNS, mostly_unique=True)
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM crime_incidents"

@@ -7,6 +7,7 @@ import pytest
 from helpers import spark_rows
 from starmart.operators.quality import case_id_conflicts, exact_duplicate_rows, row_copies
 from starmart.operators.repeats import split_repeats
+from starmart.operators.star import distinct_rows
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,7 @@ def test_only_rows_that_may_repeat_are_compared(table):
 def test_same_rows_as_grouping_the_whole_table(table):
     copies = row_copies(table)
     assert spark_rows(exact_duplicate_rows(table)) == spark_rows(copies.where("copies >= 2"))
+    assert spark_rows(distinct_rows(table, mostly_unique=True)) == spark_rows(table.distinct())
     assert spark_rows(case_id_conflicts(table)) == {(1, 3, 1): 1, (2, 2, 2): 1}
 
 
@@ -36,7 +38,7 @@ def test_a_table_with_too_many_repeats_is_compared_as_a_whole(table):
     assert spark_rows(repeated) == spark_rows(table)
 
 
-@pytest.mark.parametrize("job", [exact_duplicate_rows, case_id_conflicts])
+@pytest.mark.parametrize("job", [exact_duplicate_rows, case_id_conflicts, lambda df: distinct_rows(df, mostly_unique=True)])
 def test_rows_without_a_copy_are_not_shuffled(table, job):
     plan = job(table)._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftSemi" in plan
