@@ -1,9 +1,9 @@
 """Phrases whose words occur together far more often than apart, for each language.
 
-Only the longest windows are counted: every word together with the words that
-follow it in its piece of text, padded where the piece ends. The counts of
-shorter phrases are sums over the windows that begin with them, which one ROLLUP
-gives for all lengths.
+A phrase is at most as frequent as the phrases within it. So words are counted
+first, then pairs, then longer phrases, and each pass over the texts only counts
+phrases whose two shorter parts may be frequent enough. Words are numbers while
+they are counted; only frequent phrases get their text back.
 """
 
 from __future__ import annotations
@@ -13,14 +13,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm import words as W
-from starmart.llm.storage import documents, saved, scratch
+from starmart.llm.storage import broadcast_if_small, documents, saved, scratch
 
-#: Windows are counted in this many passes, by their first word, so that only a part of them is on disk at a time.
-PASSES = 4
+#: Tasks that add up counts for each task that reads texts, so that they grow in number and not in size.
+TASKS_PER_SPLIT = 4
+#: Places of the bit map of frequent phrases. A phrase that shares the place of a frequent one is counted too, and dropped then.
+PLACES = 1 << 27
 #: The best phrases of a language are first chosen within this many parts of them.
 PARTS = 256
 
@@ -36,61 +39,113 @@ def _strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Arra
     return pa.StringArray.from_buffers(len(sizes), pa.py_buffer(offsets), pa.py_buffer(joined))
 
 
-def _windows(longest: int, part: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(lang, w1, .., f): distinct windows of a few MB of text that begin with a word of this ``part``."""
+def _distinct(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct row of some columns of hashes, and how often the row occurs.
+
+    Rows are sorted by a part of their hash, with the position in its low bits. Where two
+    rows share that part, one of them may come in several groups, whose counts add up.
+    """
+    n = len(columns[0])
+    key = reduce(lambda key, column: key * np.uint64(0x9E3779B97F4A7C15) + column, columns)
+    bits = np.uint64(n.bit_length())
+    key = key >> bits << bits | np.arange(n, dtype=np.uint64)
+    key.sort()
+    at = (key & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    opens = np.zeros(n, bool)
+    opens[:1] = True
+    for column in columns:
+        ordered = column[at]
+        opens[1:] |= ordered[1:] != ordered[:-1]
+    first = np.flatnonzero(opens)
+    return at[first], np.diff(np.append(first, n))
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, W.Words, np.ndarray, np.ndarray]]:
+    """A few MB of texts at a time: their languages, and each word's text, hash within its language and piece of text."""
+    for batch in batches:
+        lang_hashes = np.asarray(batch.column("lang_hash")).view(np.uint64)
+        for first, last, data, bounds in W.text_chunks(batch.column("text"), 2 * W.CHUNK_BYTES):
+            data = _BREAKS[data]
+            words = W.split_words(data, bounds, fold_case=True)
+            row = np.repeat(np.arange(last - first), words.counts)
+            # Texts end pieces too: each adds one to the line feeds before it.
+            piece = np.cumsum(data == 10)[words.starts] + row
+            yield batch.column("lang").slice(first, last - first), row, words, W.mix(words.hashes + lang_hashes[first:last][row]), piece
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, word, w1, f): words of a few MB of text, and each language's number of words under an empty one."""
+    for langs, row, words, hashes, _ in _texts(batches):
+        at, counts = _distinct([hashes])
+        word = _strings(W._LOWER[words.data], words.starts[at], words.ends[at] - words.starts[at])
+        yield pa.record_batch([langs.take(pa.array(row[at])), word, pa.array(hashes[at].view(np.int64)), pa.array(counts)], names=["lang", "word", "w1", "f"])
+        total = pa.table({"lang": langs, "f": words.counts}).group_by("lang").aggregate([("f", "sum")])
+        none = pa.array(np.zeros(len(total), np.int64))
+        yield pa.record_batch(
+            [total["lang"].combine_chunks(), pa.array([""] * len(total)), none, total["f_sum"].combine_chunks()], names=["lang", "word", "w1", "f"]
+        )
+
+
+def _count_longer(size: int, frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(w1, .., f): phrases of ``size`` words in a few MB of text whose parts of one word less may be ``frequent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang").dictionary_encode()
-            for first, last, data, bounds in W.text_chunks(batch.column("text"), 8 * W.CHUNK_BYTES):
-                data = _BREAKS[data]
-                words = W.split_words(data, bounds, fold_case=True)
-                n, sizes = len(words.starts), words.ends - words.starts
-                row = np.repeat(np.arange(last - first), words.counts)
-                lang = np.asarray(langs.indices[first:last]).astype(np.uint64)[row]
-                piece = np.cumsum(data == 10)[words.starts]
-                goes_on = np.append((row[1:] == row[:-1]) & (piece[1:] == piece[:-1]), False) if n else np.zeros(0, bool)
-
-                mine = np.flatnonzero(words.hashes % np.uint64(PASSES) == part)
-                inside, key = np.ones(len(mine), bool), W.mix(words.hashes[mine] + lang[mine])
-                leads = [inside]
-                for k in range(1, longest):
-                    inside = inside & goes_on[np.minimum(mine + k - 1, n - 1)]
-                    leads.append(inside)
-                    following = np.where(inside, words.hashes[np.minimum(mine + k, n - 1)], np.uint64(k))
-                    key = W.mix(key * np.uint64(31) + following)
-                _, sample, counts = np.unique(key, return_index=True, return_counts=True)
-                columns = [langs.dictionary.take(pa.array(lang[mine[sample]].astype(np.int64)))]
-                for k, inside in enumerate(leads):
-                    at = np.minimum(mine[sample] + k, max(n - 1, 0))
-                    columns.append(_strings(W._LOWER[data], words.starts[at], np.where(inside[sample], sizes[at], 0)))
-                yield pa.record_batch([*columns, pa.array(counts, pa.int64())], names=["lang", *_names(longest), "f"])
+        for _, _, _, hashes, piece in _texts(batches):
+            n = max(len(hashes) - size + 1, 0)
+            place = reduce(np.bitwise_xor, [hashes[k : n + 1 + k] >> np.uint64(_shift(k)) for k in range(size - 1)]) & np.uint64(PLACES - 1)
+            known = frequent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+            start = np.flatnonzero((piece[:n] == piece[size - 1 :][:n]) & known[:n] & known[1:][:n])
+            columns = [hashes[start + k] for k in range(size)]
+            at, counts = _distinct(columns)
+            yield pa.record_batch([*(pa.array(c[at].view(np.int64)) for c in columns), pa.array(counts)], names=[*_names(size), "f"])
 
     return run
 
 
-def _names(longest: int) -> list[str]:
-    return [f"w{k}" for k in range(1, longest + 1)]
+def _names(size: int) -> list[str]:
+    return [f"w{k}" for k in range(1, size + 1)]
+
+
+def _shift(k: int) -> int:
+    return 9 * k % 36
+
+
+def _bit_map(phrases: DataFrame, size: int) -> Broadcast:
+    """One bit at the place of each phrase, the same place as in :func:`_count_longer`."""
+    place = reduce(Column.bitwiseXOR, [F.shiftrightunsigned(w, _shift(k)) for k, w in enumerate(_names(size))]).bitwiseAND(F.lit(PLACES - 1))
+    parts = phrases.select((place + 1).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
+    bits = np.zeros(PLACES // 8, np.uint8)
+    for part, some in parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect():
+        bits[(part - 1) * len(some) : part * len(some)] = np.frombuffer(some, np.uint8)
+    return phrases.sparkSession.sparkContext.broadcast(bits)
 
 
 def count_phrases(docs: DataFrame, save: Callable[[DataFrame], DataFrame], longest: int = 3, least: int = 10) -> DataFrame:
     """(lang, phrase, words, f): phrases that occur ``least`` times or more, and each language's number of words under 0 words."""
-    names = _names(longest)
-    schema = f"lang string, {', '.join(f'{w} string' for w in names)}, f long"
-    parts = []
-    for part in range(PASSES):
-        with scratch(docs.sparkSession, "phrase_windows") as save_windows:
-            windows = docs.mapInArrow(_windows(longest, part), schema)
-            # Equal windows of a few MB are one row already, so rows go straight to where they are added up.
-            windows = save_windows(windows.repartition("lang", *names).groupBy("lang", *names).agg(F.sum("f").alias("f")))
-            whole = windows.where((F.col(names[-1]) != "") & (F.col("f") >= least))
-            whole = whole.select("lang", F.concat_ws(" ", *names).alias("phrase"), F.lit(longest).alias("words"), "f")
-            prefixes = windows.rollup("lang", *names[:-1]).agg(F.sum("f").alias("f"), F.grouping_id().alias("summed"))
-            length = F.lit(longest - 1) - F.bit_count("summed")
-            prefixes = prefixes.select("lang", F.array(*names[:-1]).alias("w"), length.cast("int").alias("words"), "f")
-            prefixes = prefixes.where((F.col("words") == 0) | ((F.col("f") >= least) & (F.get("w", F.col("words") - 1) != "")))
-            prefixes = prefixes.where("words >= 0").select("lang", F.array_join("w", " ").alias("phrase"), "words", "f")
-            parts.append(save(whole.unionByName(prefixes)))
+    tasks = TASKS_PER_SPLIT * max(1, docs.rdd.getNumPartitions())
+    docs = docs.select("lang", "text", F.xxhash64("lang").alias("lang_hash"))
+
+    def added_up(counts: DataFrame, size: int) -> DataFrame:
+        # Equal phrases of a few MB are one row already, so rows go straight to where they are added up.
+        keys = [c for c in counts.columns if c != "f"]
+        return counts.repartition(tasks, *_names(size)).groupBy(*keys).agg(F.sum("f").alias("f"))
+
+    words = added_up(docs.mapInArrow(_count_words, "lang string, word string, w1 long, f long"), 1)
+    words = save(words.where((F.col("f") >= least) | (F.col("word") == "")))
+    parts = [words.select("lang", F.col("word").alias("phrase"), F.when(F.col("word") == "", 0).otherwise(1).alias("words"), "f")]
+    words = words.where("word <> ''")
+    texts = broadcast_if_small(words.select("lang", "word", "w1"), F.octet_length("word") + 40)
+    frequent = words
+    for size in range(2, longest + 1):
+        schema = "".join(f"{w} long, " for w in _names(size)) + "f long"
+        known = _bit_map(frequent, size - 1)
+        frequent = save(added_up(docs.mapInArrow(_count_longer(size, known), schema), size).where(F.col("f") >= least))
+        known.unpersist()
+        named = frequent.join(texts.withColumnRenamed("word", "t1"), "w1")
+        for k in range(2, size + 1):
+            named = named.join(texts.select(F.col("w1").alias(f"w{k}"), F.col("word").alias(f"t{k}")), f"w{k}")
+        phrase = F.concat_ws(" ", *[f"t{k}" for k in range(1, size + 1)])
+        parts.append(save(named.select("lang", phrase.alias("phrase"), F.lit(size).alias("words"), "f")))
     return reduce(DataFrame.unionByName, parts)
 
 

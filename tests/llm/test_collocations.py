@@ -55,5 +55,23 @@ def test_equals_a_count_of_all_phrases(spark, longest, least, best):
     assert got == by_hand(rows, longest, least, 50, best)
 
 
+def test_only_phrases_of_frequent_parts_are_counted(spark):
+    # Made-up words: all occur once, but for one phrase of three words between them.
+    text = " ".join(f"a{n} b{n} new york city" for n in range(500))
+    docs = spark.createDataFrame([(text, "en")], "text string, lang string").coalesce(1)
+    stored = []
+
+    def save(df):
+        stored.append(df.localCheckpoint())
+        return stored[-1]
+
+    got = {tuple(r) for r in collocations.count_phrases(docs, save).collect()}
+    assert got == {("en", "", 0, 2500), *(("en", p, p.count(" ") + 1, 500) for p in ["new", "york", "city", "new york", "york city", "new york city"])}
+    pairs = next(df for df in stored if df.columns == ["w1", "w2", "f"])
+    docs = docs.selectExpr("lang", "text", "xxhash64(lang) AS lang_hash")
+    counted = docs.mapInArrow(collocations._count_longer(3, collocations._bit_map(pairs, 2)), "w1 long, w2 long, w3 long, f long")
+    assert [r.f for r in counted.collect()] == [500]
+
+
 def test_no_texts(no_docs):
     assert collocations.collocations(no_docs.selectExpr("text", "part as lang")).count() == 0
