@@ -66,7 +66,8 @@ def unquote(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Raw fields of a delimited line, still quoted as written."""
-    return F.split(text, FIELD_SEPARATOR, -1)
+    # Without a quote every ';' separates, and need not look ahead to the end of the line.
+    return F.when(text.contains('"'), F.split(text, FIELD_SEPARATOR, -1)).otherwise(F.split(text, ";", -1))
 
 
 def _number_pattern(data_type: T.DataType) -> str | None:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import csv
 import io
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from starmart.model import DELIVERY_COLUMNS, DELIVERY_SCHEMA
-from starmart.sources.delivery import line_audit, parse_delivery
+from starmart.sources.delivery import line_audit, parse_delivery, split_fields
 from starmart.plans.ingest_jobs import csv_delivery_ingest
 from starmart.plans.common import delivery_lines
 
@@ -191,3 +194,12 @@ def test_each_raw_file_is_bound_to_its_own_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text("\ufeffAreaCode;Other;CaseID\r\n7;?;3\r\n", encoding="utf-8")
     rows = read_raw_csv(spark, str(tmp_path)).select("CaseID", "AreaCode", "Area").collect()
     assert sorted(map(tuple, rows), key=lambda r: r[0]) == [(1, 5, "North"), (2, None, "a;b"), (3, 7, None)]
+
+
+def test_lines_of_many_fields_take_time_in_proportion(spark):
+    # Made-up line; looking ahead to its end at each separator would take minutes.
+    line = ";".join(["7"] * 300_000)
+    start = time.monotonic()
+    split = spark.createDataFrame([(line,), (f'{line[:9]};"a;b"',)], "line string").select(F.size(split_fields(F.col("line"))))
+    assert [n for (n,) in split.collect()] == [300_000, 6]
+    assert time.monotonic() - start < 30
