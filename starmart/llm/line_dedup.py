@@ -35,18 +35,18 @@ def _line_tokens(docs: DataFrame, most: int) -> DataFrame:
     hashes too, and get ``same`` from their words: many such lines differ in one
     token only, and among very many of them some 32-bit hashes are equal.
     """
-    texts = docs.where("doc_id is not null").select(
-        "doc_id", F.xxhash64("text").alias("version"), F.split(F.lower("text"), "\n").alias("lines")
-    )
+    # Exploding a named column instead would lower and split every text twice, for a filter on its size.
+    numbered = F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line")
     # Only empty lines go here; a filter on the words themselves would split every line twice.
-    lines = texts.select("doc_id", "version", F.posexplode("lines").alias("line_no", "line")).where("line <> ''")
+    lines = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), numbered).where("line <> ''")
     split = F.array_remove(F.split("line", "[ \\t\\x0B\\f\\r]"), "")
     key = ["doc_id", "version", "line_no"]
-    words = lines.select(*key, split.alias("split")).select(*key, "split", F.transform("split", lambda word: F.hash(word)).alias("w"))
-    tokens = words.select(*key, "split", F.array_distinct(_shingles(F.col("w"), F.hash)).alias("tokens"))
+    words = lines.select(*key, "line", F.transform(split, lambda word: F.hash(word)).alias("w"))
+    tokens = words.select(*key, "line", F.array_distinct(_shingles(F.col("w"), F.hash)).alias("tokens"))
+    # Few lines need their words again: splitting those once more costs less than passing on the words of all.
     n = F.size("tokens")
-    few = F.when(n.between(1, most), F.array_distinct(_shingles(F.col("split"), F.xxhash64)))
-    same = F.when(n > most, F.xxhash64("tokens")).when(F.size("split") > 0, F.xxhash64("split"))
+    few = F.when(n.between(1, most), F.array_distinct(_shingles(split, F.xxhash64)))
+    same = F.when(n > most, F.xxhash64("tokens")).when(F.size(split) > 0, F.xxhash64(split))
     return tokens.select(*key, same.alias("same"), "tokens", few.alias("few"))
 
 
@@ -57,11 +57,11 @@ def _shingles(words: Column, hashed: Callable[..., Column]) -> Column:
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """Array of the power of two of each token bucket's count."""
+    """Array of the power of two of each token bucket's count, in the upper half of a long."""
     bucket = F.pmod("token", F.lit(RARITY_BUCKETS)).alias("bucket")
     counts = dict(lines.select(F.explode("tokens").alias("token")).groupBy(bucket).count().collect())
-    text = " ".join(str(counts.get(k, 0).bit_length()) for k in range(RARITY_BUCKETS))
-    return F.split(F.lit(text), " ").cast("array<int>")
+    text = " ".join(str(counts.get(k, 0).bit_length() << 32) for k in range(RARITY_BUCKETS))
+    return F.split(F.lit(text), " ").cast("array<long>")
 
 
 def _prefix_length(n: Column, percent: int) -> Column:
@@ -122,13 +122,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     with scratch(docs.sparkSession, "line_dedup") as save:
         every = save(_line_tokens(docs, _largest_short(percent) + 1)).where("same is not null")
         place = F.struct("doc_id", "version", "line_no")
-        first = save(every.groupBy("same").agg(F.min(place).alias("place")))
+        first = save(every.groupBy("same").agg(F.min(place).alias("place"), F.count("*").alias("copies")))
+        copied, first = first.where("copies > 1").drop("copies"), first.drop("copies")
 
         short = save(_repeated_short(every, percent, save))
         lines = every.where(F.size("tokens") > _largest_short(percent))
         rarity = _rarity(lines)
+        # No token is null, but Spark only sorts plain numbers, which is much faster, if it knows that.
         by_rarity = F.sort_array(
-            F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(RARITY_BUCKETS))).cast("long"), 32) + t)
+            F.transform("tokens", lambda t: F.coalesce(F.get(rarity, t.bitwiseAND(F.lit(RARITY_BUCKETS - 1))) + t, F.lit(0).cast("long")))
         )
         n = F.size("tokens")
         prefixes = save(lines.select("same", n.alias("n"), F.slice(by_rarity, F.lit(1), _prefix_length(n, percent)).alias("prefix")))
@@ -144,15 +146,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         found = save(_verified(stars, _tokens_of(lines, first, ends, save), percent))
         left = members.join(broadcast_if_small(found, F.lit(16)), "same", "left_anti")
         met = left.select("token").distinct().join(members, "token").select("same").distinct()
-        parities = save(_tokens_of(lines, first, met, save).select("same", *_parity("tokens")))
+        parities = save(_tokens_of(lines, first, met, save, *_parity("tokens")))
         left, others = (rows.join(broadcast_if_small(parities, F.lit(24)), "same") for rows in (left, members))
         pairs = _possible(left.alias("x").join(others.alias("y"), "token").where(_few_differences(percent)), percent)
         pairs = save(pairs.join(stars, ["later", "earlier"], "left_anti"))
         ends = save(pairs.select("later").union(pairs.select("earlier")).distinct().withColumnRenamed("later", "same"))
-        found = found.union(_verified(pairs, _tokens_of(lines, first, ends, save), percent)).union(short).withColumn("similar", F.lit(True))
+        found = found.union(_verified(pairs, _tokens_of(lines, first, ends, save), percent)).union(short)
 
-        judged = every.select("doc_id", "version", "line_no", "same").join(first, "same").join(found, "same", "left")
-        later = judged.where((F.col("place") < place) | F.col("similar"))
+        judged = every.select("doc_id", "version", "line_no", "same")
+        copies = judged.join(broadcast_if_small(copied, F.lit(40)), "same").where(F.col("place") < place).drop("place")
+        later = copies.union(judged.join(broadcast_if_small(save(found), F.lit(16)), "same", "left_semi"))
         return saved(later.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("cut")), "line_dedup")
 
 
@@ -181,11 +184,13 @@ def _repeated_short(lines: DataFrame, percent: int, save: Callable[[DataFrame],
     return met.where(earlier < F.col("place")).select("same").distinct()
 
 
-def _tokens_of(lines: DataFrame, first: DataFrame, wanted: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(same, tokens) of the first line of each wanted token list."""
+def _tokens_of(
+    lines: DataFrame, first: DataFrame, wanted: DataFrame, save: Callable[[DataFrame], DataFrame], *columns: Column | str
+) -> DataFrame:
+    """``same`` and ``columns`` (tokens, if none are given) of the first line of each wanted token list."""
     wanted = broadcast_if_small(save(first.join(wanted, "same").select("same", "place.*")), F.lit(40))
     keys = ["same", "doc_id", "version", "line_no"]
-    return lines.join(wanted, keys, "left_semi").dropDuplicates(["same"]).select("same", "tokens")
+    return lines.join(wanted, keys, "left_semi").select("same", *(columns or ["tokens"])).dropDuplicates(["same"])
 
 
 def without_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from corpus_pipeline import drop_repeated_lines
-from starmart.llm.line_dedup import without_repeated_lines
+from starmart.llm.line_dedup import _line_tokens, without_repeated_lines
 from starmart.llm.repeated_passages import without_repeated_passages
 from starmart.llm.shingle_join import similar_documents
 
@@ -112,6 +112,11 @@ def test_short_lines_go_when_repeated_and_copies_leave_no_stub(spark):
     assert sorted(r.doc_id for r in drop_repeated_lines(spark, docs, "").collect()) == [1, 3, 4]
 
 
+def test_each_text_is_split_into_lines_once(docs):
+    plan = _line_tokens(docs, 8)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(text") == 1
+
+
 def test_line_removal_keeps_every_row(docs, texts):
     got = without_repeated_lines(docs).collect()
     assert collections.Counter(r.doc_id for r in got) == collections.Counter(i for i, _ in texts)
