@@ -35,25 +35,33 @@ def _line_tokens(docs: DataFrame, most: int) -> DataFrame:
     hashes too, and get ``same`` from their words: many such lines differ in one
     token only, and among very many of them some 32-bit hashes are equal.
     """
+    # Splitting at one plain character is much faster than at a class of them.
+    text = F.lower("text")
+    for space in "\t\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
     # Exploding a named column instead would lower and split every text twice, for a filter on its size.
-    numbered = F.posexplode(F.split(F.lower("text"), "\n")).alias("line_no", "line")
+    numbered = F.posexplode(F.split(text, "\n")).alias("line_no", "line")
     # Only empty lines go here; a filter on the words themselves would split every line twice.
     lines = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), numbered).where("line <> ''")
-    split = F.array_remove(F.split("line", "[ \\t\\x0B\\f\\r]"), "")
+    split = F.array_remove(F.split("line", " "), "")
     key = ["doc_id", "version", "line_no"]
-    words = lines.select(*key, "line", F.transform(split, lambda word: F.hash(word)).alias("w"))
-    tokens = words.select(*key, "line", F.array_distinct(_shingles(F.col("w"), F.hash)).alias("tokens"))
+    hashes = F.transform(split, lambda word: F.hash(word))
+    tokens = lines.select(*key, "line", _distinct_shingles(hashes, F.hash).alias("tokens"))
     # Few lines need their words again: splitting those once more costs less than passing on the words of all.
     n = F.size("tokens")
-    few = F.when(n.between(1, most), F.array_distinct(_shingles(split, F.xxhash64)))
+    few = F.when(n.between(1, most), _distinct_shingles(split, F.xxhash64))
     same = F.when(n > most, F.xxhash64("tokens")).when(F.size(split) > 0, F.xxhash64(split))
     return tokens.select(*key, same.alias("same"), "tokens", few.alias("few"))
 
 
-def _shingles(words: Column, hashed: Callable[..., Column]) -> Column:
-    """Hash of each ``SHINGLE_WORDS`` consecutive words of an array."""
-    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
-    return F.transform(starts, lambda word, i: hashed(word, *[F.get(words, i + k) for k in range(1, SHINGLE_WORDS)]))
+def _distinct_shingles(words: Column, hashed: Callable[..., Column]) -> Column:
+    """Distinct hashes of each ``SHINGLE_WORDS`` consecutive words of an array."""
+    def shingles(words: Column) -> Column:
+        starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - (SHINGLE_WORDS - 1), F.lit(0)))
+        return F.array_distinct(F.transform(starts, lambda word, i: hashed(word, *[F.get(words, i + k) for k in range(1, SHINGLE_WORDS)])))
+
+    # As the variable of a lambda, the array is computed once a line; written out, once for every word that is looked up.
+    return F.get(F.transform(F.array(words), shingles), F.lit(0))
 
 
 def _rarity(lines: DataFrame) -> Column:

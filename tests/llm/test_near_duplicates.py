@@ -117,6 +117,12 @@ def test_each_text_is_split_into_lines_once(docs):
     assert plan.count("lower(text") == 1
 
 
+def test_words_are_not_split_again_for_every_shingle(docs):
+    plan = _line_tokens(docs, 8)._jdf.queryExecution().optimizedPlan().toString()
+    # Once each for the tokens, for those of short lines, and for whether a line has words and their hash.
+    assert plan.count("split(line") <= 4
+
+
 def test_line_removal_keeps_every_row(docs, texts):
     got = without_repeated_lines(docs).collect()
     assert collections.Counter(r.doc_id for r in got) == collections.Counter(i for i, _ in texts)
